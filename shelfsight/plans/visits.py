@@ -120,6 +120,52 @@ def visit_photo_funnel(
     )
 
 
+def _photos_of_visits(visits_curated: DataFrame, images: DataFrame, recognitions: DataFrame) -> DataFrame:
+    """Distinct (visit_id, user_id, recognition_id, is_approved) linked through active images."""
+    visit_reps = visits_curated.select("visit_id", "user_id").distinct()
+    events = (
+        keep_active(images)
+        .select("visit_id", F.col("recognition_id").alias("event_id"))
+        .join(visit_reps, "visit_id", "inner")
+        .distinct()
+    )
+    return (
+        events.join(recognitions.select("event_id", "recognition_id", "is_approved"), "event_id", "inner")
+        .select("visit_id", "user_id", "recognition_id", "is_approved")
+        .distinct()
+    )
+
+
+def detections_per_visit_product(
+    visits_curated: DataFrame, images: DataFrame, recognitions: DataFrame, inferences: DataFrame
+) -> DataFrame:
+    """Per curated visit and library object: distinct detections in the visit's recognized photos."""
+    photos = _photos_of_visits(visits_curated, images, recognitions).select("visit_id", "recognition_id").distinct()
+    return (
+        inferences.select("recognition_id", "library_object_id", "inference_id")
+        .join(photos, "recognition_id", "inner")
+        .select("visit_id", "library_object_id", "inference_id")
+        .distinct()
+        .groupBy("visit_id", "library_object_id")
+        .agg(F.count(F.lit(1)).alias("detections"))
+    )
+
+
+def approved_photo_share(visits_curated: DataFrame, images: DataFrame, recognitions: DataFrame) -> DataFrame:
+    """Per rep: recognized photos from their curated visits and the share approved."""
+    photos = _photos_of_visits(visits_curated, images, recognitions).select(
+        "user_id", "recognition_id", "is_approved"
+    ).distinct()
+    return (
+        photos.groupBy("user_id")
+        .agg(
+            F.count_distinct("recognition_id").alias("photos"),
+            F.count_distinct(F.when(F.col("is_approved"), F.col("recognition_id"))).alias("approved"),
+        )
+        .withColumn("approved_share", F.col("approved") / F.col("photos"))
+    )
+
+
 # --- entry points of (spark, root) ----------------------------------------------
 
 def _visits(spark: SparkSession, root: str) -> tuple[RawTables, DataFrame]:
@@ -148,6 +194,16 @@ def build_visit_photo_funnel(spark: SparkSession, root: str) -> DataFrame:
     return visit_photo_funnel(visits, raw["images"], raw["recognitions"], raw["inferences"])
 
 
+def build_detections_per_visit_product(spark: SparkSession, root: str) -> DataFrame:
+    raw, visits = _visits(spark, root)
+    return detections_per_visit_product(visits, raw["images"], raw["recognitions"], raw["inferences"])
+
+
+def build_approved_photo_share(spark: SparkSession, root: str) -> DataFrame:
+    raw, visits = _visits(spark, root)
+    return approved_photo_share(visits, raw["images"], raw["recognitions"])
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------
 
 _CV1 = """(SELECT DISTINCT v.visit_id, v.store_id, v.user_id, v.created_at - INTERVAL 6 HOUR AS created_at_ts,
@@ -208,3 +264,23 @@ SELECT vc.local_day, vc.visits, coalesce(ic.visits_with_images, 0) AS visits_wit
        coalesce(dc.detections, 0) AS detections
 FROM vc LEFT JOIN ic ON vc.local_day = ic.local_day LEFT JOIN dc ON vc.local_day = dc.local_day
 """
+
+DETECTIONS_PER_VISIT_PRODUCT_SQL = f"""
+WITH p AS (SELECT DISTINCT i.visit_id, r.recognition_id
+           FROM images i JOIN recognitions r ON i.recognition_id = r.event_id
+           WHERE i.is_active AND i.visit_id IN (SELECT visit_id FROM {_CV1}))
+SELECT p.visit_id, f.library_object_id, count(DISTINCT f.inference_id) AS detections
+FROM inferences f JOIN p ON f.recognition_id = p.recognition_id
+GROUP BY ALL
+"""
+
+APPROVED_PHOTO_SHARE_SQL = f"""
+WITH p AS (SELECT DISTINCT cv.user_id, r.recognition_id, r.is_approved
+           FROM images i JOIN recognitions r ON i.recognition_id = r.event_id
+           JOIN {_CV1} cv ON i.visit_id = cv.visit_id
+           WHERE i.is_active)
+SELECT user_id, count(DISTINCT recognition_id) AS photos,
+       count(DISTINCT recognition_id) FILTER (WHERE is_approved) AS approved,
+       count(DISTINCT recognition_id) FILTER (WHERE is_approved) / count(DISTINCT recognition_id) AS approved_share
+FROM p GROUP BY user_id
+"""

@@ -111,3 +111,11 @@ class RawTables:
         if name.startswith("_"):
             raise AttributeError(name)
         return self[name]
+
+
+def build_scan_inferences(spark: SparkSession, root: str) -> DataFrame:
+    """The raw detections table, checked against its declared schema."""
+    return scan_raw_table(spark, "inferences", root=root)
+
+
+SCAN_INFERENCES_SQL = "SELECT inference_id, recognition_id, library_object_id, score, bounding_box FROM inferences"

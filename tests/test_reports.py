@@ -16,6 +16,8 @@ CASES = [
     (visits.build_visit_duration_anomalies, visits.VISIT_DURATION_ANOMALIES_SQL),
     (visits.build_rep_workday_sessions, visits.REP_WORKDAY_SESSIONS_SQL),
     (visits.build_visit_photo_funnel, visits.VISIT_PHOTO_FUNNEL_SQL),
+    (visits.build_detections_per_visit_product, visits.DETECTIONS_PER_VISIT_PRODUCT_SQL),
+    (visits.build_approved_photo_share, visits.APPROVED_PHOTO_SHARE_SQL),
     (quality.build_validate_raw_inputs, quality.VALIDATE_RAW_INPUTS_SQL),
     (quality.build_duplicate_key_report, quality.DUPLICATE_KEY_REPORT_SQL),
     (quality.build_orphan_reference_report, quality.ORPHAN_REFERENCE_REPORT_SQL),
