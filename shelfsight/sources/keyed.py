@@ -92,3 +92,43 @@ class KeyedTable:
         result = materialize(kept.unionByName(new).unionByName(markers.select(*new.columns)))
         self._write(result, dynamic=True)
 
+
+
+class BatchLog:
+    """Append-only store of streamed rows, partitioned by key bucket and micro-batch id.
+
+    Appending a micro-batch overwrites only its own partitions, so a replayed
+    batch replaces itself instead of adding copies.  Reading the rows of some
+    keys prunes to their buckets.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    def _bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        (
+            rows.withColumn(BUCKET, self._bucket_of())
+            .withColumn("_batch", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET, "_batch")
+            .parquet(self.path)
+        )
+
+    def rows_for(self, touched: DataFrame) -> DataFrame:
+        """Every stored row whose key is in ``touched``, from every batch so far."""
+        keys = touched.select(*self.keys).distinct().withColumn(BUCKET, self._bucket_of())
+        # At most ``buckets`` small integers reach the driver, to prune the scan.
+        wanted = [r[BUCKET] for r in keys.select(BUCKET).distinct().collect()]
+        stored = self.spark.read.option("basePath", self.path).parquet(self.path)
+        return (
+            stored.where(F.col(BUCKET).isin(wanted))
+            .join(keys.drop(BUCKET), self.keys, "left_semi")
+            .drop(BUCKET, "_batch")
+        )
