@@ -269,6 +269,31 @@ def curated_images(images: DataFrame, recognitions: DataFrame, visits_curated: D
     )
 
 
+def images_without_recognition(images: DataFrame, recognitions: DataFrame) -> DataFrame:
+    """Active images whose event never reached recognition (NULL id) or has no recognition row."""
+    events = recognitions.select(F.col("event_id").alias("_event"))
+    active = keep_active(images)
+    return active.join(events, active["recognition_id"] == events["_event"], "left_anti").select(
+        "img_id",
+        "visit_id",
+        F.when(F.col("recognition_id").isNull(), F.lit("no_event")).otherwise(F.lit("unmatched_event")).alias("reason"),
+    )
+
+
+def duplicate_image_urls(images: DataFrame) -> DataFrame:
+    """Original URLs held by two or more images, with how many images and visits share each."""
+    return (
+        images.where(F.col("original_url").isNotNull())
+        .groupBy("original_url")
+        .agg(
+            F.count_distinct("img_id").alias("images"),
+            F.count_distinct("visit_id").alias("visits"),
+            F.min("img_id").alias("first_img_id"),
+        )
+        .where(F.col("images") >= 2)
+    )
+
+
 # --- entry points of (spark, root) ----------------------------------------------
 
 def build_curated_users(spark: SparkSession, root: str) -> DataFrame:
@@ -353,9 +378,13 @@ def build_curated_images(spark: SparkSession, root: str) -> DataFrame:
     return curated_images(raw["images"], raw["recognitions"], curated_visits(raw["visits"], raw["users"]))
 
 
-def build_curated_stores(stores: DataFrame) -> DataFrame:
-    """Curated stores from an already loaded raw stores table."""
-    return curated_stores(stores)
+def build_images_without_recognition(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables.from_folder(spark, root)
+    return images_without_recognition(raw["images"], raw["recognitions"])
+
+
+def build_duplicate_image_urls(spark: SparkSession, root: str) -> DataFrame:
+    return duplicate_image_urls(RawTables.from_folder(spark, root)["images"])
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------
@@ -481,3 +510,15 @@ FROM (SELECT *, row_number() OVER (PARTITION BY original_url
           ORDER BY img_id ASC NULLS LAST, labeled_url ASC NULLS LAST, is_approved ASC NULLS LAST) AS rn FROM joined)
 WHERE rn = 1
 """
+
+IMAGES_WITHOUT_RECOGNITION_SQL = """
+SELECT img_id, visit_id, CASE WHEN recognition_id IS NULL THEN 'no_event' ELSE 'unmatched_event' END AS reason
+FROM images i
+WHERE is_active AND NOT EXISTS (SELECT 1 FROM recognitions r WHERE r.event_id = i.recognition_id)
+"""
+
+DUPLICATE_IMAGE_URLS_SQL = """
+SELECT original_url, count(DISTINCT img_id) AS images, count(DISTINCT visit_id) AS visits, min(img_id) AS first_img_id
+FROM images WHERE original_url IS NOT NULL
+GROUP BY original_url HAVING count(DISTINCT img_id) >= 2
+"""

@@ -26,6 +26,8 @@ CASES = [
     (c.build_scene_fields, c.SCENE_FIELDS_SQL),
     (c.build_one_image_per_url, c.ONE_IMAGE_PER_URL_SQL),
     (c.build_curated_images, c.CURATED_IMAGES_SQL),
+    (c.build_images_without_recognition, c.IMAGES_WITHOUT_RECOGNITION_SQL),
+    (c.build_duplicate_image_urls, c.DUPLICATE_IMAGE_URLS_SQL),
 ]
 
 
