@@ -38,6 +38,13 @@ def distinct_automatic_rows(automatic_responses: DataFrame) -> DataFrame:
     return automatic_responses.distinct()
 
 
+def eligible_questions(questions: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Active questions whose text names no excluded display type: those automatic answers count for."""
+    return exclude_keywords(keep_active(questions), "question_text", cfg.excluded_keywords).select(
+        "question_id", "task_id", "question_text", "question_type"
+    )
+
+
 def automatic_answers(
     automatic_responses: DataFrame,
     questions: DataFrame,
@@ -49,12 +56,9 @@ def automatic_answers(
     Stamped with the visit's local completion time; several automatic rows per
     visit and question all stay.
     """
-    eligible = exclude_keywords(keep_active(questions), "question_text", cfg.excluded_keywords).select(
-        "question_id", "task_id", "question_text", "question_type"
-    )
     visits = visits_curated.select("visit_id", F.col("completed_at_ts").alias("completed_at"))
     return (
-        automatic_responses.join(eligible, "question_id", "inner")
+        automatic_responses.join(eligible_questions(questions, cfg), "question_id", "inner")
         .join(visits, "visit_id", "inner")
         .select(
             "visit_id", "question_id", "answer", "completed_at", "task_id", "question_text",
@@ -88,45 +92,58 @@ def align_answer_sources(auto: DataFrame, user: DataFrame) -> DataFrame:
 
 
 def reconciled_answers(
-    auto: DataFrame,
+    automatic_responses: DataFrame,
     user: DataFrame,
+    questions: DataFrame,
     visits_curated: DataFrame,
     tasks: DataFrame,
     cfg: AuditConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Final answer per visit and question with its source tag and answer time.
 
-    ``auto`` are :func:`automatic_answers` rows and ``user`` the
+    ``automatic_responses`` are raw automatic answers and ``user`` the
     :func:`latest_user_answers` rows.  The automatic value stands when the rep
     has no dated answer and the question type is exactly the numeric type;
     otherwise the rep's value (NULL without one) is taken.  Rows are kept for
     curated visits and known tasks; exact duplicates are removed.
+
+    Automatic rows are aligned with user rows before the visit lookup: all
+    rows of a key share its visit, so one join with the curated visits both
+    restricts the result to them and stamps the automatic side's completion
+    time, which is what :func:`automatic_answers` would have joined first.
     """
     carried = ["task_id", "question_type", "question_text"]
-    a = auto.select(
-        *KEYS, *[F.col(c).alias(f"a_{c}") for c in carried + ["resp_id", "answer", "completed_at"]],
-        F.lit(True).alias("a_present"),
+    a = automatic_responses.join(eligible_questions(questions, cfg), "question_id", "inner").select(
+        *KEYS, *[F.col(c).alias(f"a_{c}") for c in carried], F.col("aut_resp_id").alias("a_resp_id"),
+        F.col("answer").alias("a_answer"), F.lit(True).alias("a_present"),
     )
     u = user.select(*KEYS, *[F.col(c).alias(f"u_{c}") for c in carried + ["resp_id", "value", "created_at"]])
     aligned = align_sources(a, u, KEYS, right_unique=True)
+    visits = visits_curated.select("visit_id", "user_id", "store_id", "completed_at_ts")
+    a_present = F.coalesce(F.col("a_present"), F.lit(False))
+    a_completed = F.when(a_present, F.col("completed_at_ts"))
     question_type = F.coalesce("a_question_type", "u_question_type")
-    take_auto = F.col("u_created_at").isNull() & (question_type == F.lit(cfg.auto_answer_type))
-    take_auto = F.coalesce(take_auto, F.lit(False))
-    merged = aligned.select(
-        *KEYS,
-        F.when(F.col("a_present"), F.col("a_resp_id")).otherwise(F.col("u_resp_id")).alias("resp_id"),
-        F.coalesce("a_task_id", "u_task_id").alias("task_id"),
-        question_type.alias("question_type"),
-        F.coalesce("a_question_text", "u_question_text").alias("question_text"),
-        F.when(take_auto, F.col("a_answer")).otherwise(F.col("u_value")).alias("ultima_respuesta"),
-        F.when(take_auto, F.lit(cfg.auto_source)).otherwise(F.lit(cfg.user_source)).alias("fuente"),
-        F.greatest("a_completed_at", "u_created_at").alias("fecha_respuesta"),
+    take_auto = F.coalesce(
+        F.col("u_created_at").isNull() & (question_type == F.lit(cfg.auto_answer_type)), F.lit(False)
     )
-    visits = visits_curated.select("visit_id", "user_id", "store_id")
     return (
-        merged.join(visits, "visit_id", "inner")
-        .join(tasks.select("task_id", "task_name"), "task_id", "inner")
-        .select(*RECONCILED_COLUMNS)
+        aligned.join(visits, "visit_id", "inner")
+        .join(tasks.select("task_id", "task_name").withColumnRenamed("task_id", "_task"),
+              F.coalesce(F.col("a_task_id"), F.col("u_task_id")) == F.col("_task"), "inner")
+        .select(
+            "visit_id",
+            "user_id",
+            "store_id",
+            F.when(a_present, F.col("a_resp_id")).otherwise(F.col("u_resp_id")).alias("resp_id"),
+            F.col("_task").alias("task_id"),
+            "task_name",
+            "question_id",
+            question_type.alias("question_type"),
+            F.coalesce("a_question_text", "u_question_text").alias("question_text"),
+            F.when(take_auto, F.col("a_answer")).otherwise(F.col("u_value")).alias("ultima_respuesta"),
+            F.when(take_auto, F.lit(cfg.auto_source)).otherwise(F.lit(cfg.user_source)).alias("fuente"),
+            F.greatest(a_completed, F.col("u_created_at")).alias("fecha_respuesta"),
+        )
         .distinct()
     )
 
@@ -257,7 +274,9 @@ class AnswerInputs:
         self.user = latest_user_answers(raw["responses"], raw["questions"])
 
     def reconciled(self) -> DataFrame:
-        return reconciled_answers(self.auto, self.user, self.visits, self.raw["tasks"], self.cfg)
+        return reconciled_answers(
+            self.raw["automatic_responses"], self.user, self.raw["questions"], self.visits, self.raw["tasks"], self.cfg
+        )
 
 
 def _inputs(spark: SparkSession, root: str) -> AnswerInputs:

@@ -10,7 +10,7 @@ from shelfsight.config import DEFAULT_CONFIG, AuditConfig
 from shelfsight.functions.time import epoch_day, minutes_between, shift_hours
 from shelfsight.operators.dedup import latest_per_key
 from shelfsight.operators.filters import keep_active
-from shelfsight.plans.answers import KEYS, automatic_answers, latest_user_answers, reconciled_answers
+from shelfsight.plans.answers import KEYS, latest_user_answers, reconciled_answers
 from shelfsight.plans.curated import curated_visits, rep_cohort
 from shelfsight.plans.shelf import shelf_layout
 from shelfsight.sources.keyed import BatchLog, KeyedTable
@@ -173,13 +173,7 @@ def start_reconciled_answers(
                 F.col("_id").alias("resp_id"), *KEYS, F.col("_text").alias("value"), "created_at"
             )
             scope = visits_curated.join(touched.select("visit_id").distinct(), "visit_id", "left_semi")
-            fresh = reconciled_answers(
-                automatic_answers(auto_rows, questions, scope, cfg),
-                latest_user_answers(user_rows, questions),
-                scope,
-                tasks,
-                cfg,
-            )
+            fresh = reconciled_answers(auto_rows, latest_user_answers(user_rows, questions), questions, scope, tasks, cfg)
             target.replace_keys(fresh, touched)
             rows.unpersist()
         finally:

@@ -72,10 +72,9 @@ def test_reconciliation_cases(spark):
     from shelfsight.plans.curated import curated_visits
 
     cv = curated_visits(visits, users)
-    au = a.automatic_answers(auto, questions, cv)
     us = a.latest_user_answers(responses, questions)
     got = {(r.visit_id, r.question_id, r.resp_id): (r.ultima_respuesta, r.fuente, r.fecha_respuesta)
-           for r in a.reconciled_answers(au, us, cv, tasks).collect()}
+           for r in a.reconciled_answers(auto, us, questions, cv, tasks).collect()}
     local_done = T(12, 30)
     assert got[(1, 1, 1)] == ("9", "user", T(18, 10))
     assert got[(2, 1, 2)] == ("9", "user", local_done)
