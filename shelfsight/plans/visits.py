@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsight.config import DEFAULT_CONFIG, AuditConfig
 from shelfsight.functions.time import epoch_day, seconds_between
 from shelfsight.operators.filters import keep_active
+from shelfsight.operators.scan import bin_clusters
 from shelfsight.plans.curated import curated_visits
 from shelfsight.sources.raw import RawTables
 
@@ -63,22 +64,23 @@ def visit_duration_anomalies(visits_curated: DataFrame, cfg: AuditConfig = DEFAU
 
 
 def rep_workday_sessions(visits_curated: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per rep: work sessions, split where consecutive visit starts are more than the gap apart."""
-    ordered = Window.partitionBy("user_id").orderBy("created_at_ts", "visit_id")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    previous = F.lag("created_at_ts").over(ordered)
-    gap = seconds_between(F.col("_prev"), F.col("created_at_ts")) > F.lit(cfg.session_gap_minutes * 60.0)
-    return (
-        one_row_per_visit(visits_curated)
-        .withColumn("_prev", previous)
-        .withColumn("_start", F.when(F.col("_prev").isNull() | gap, 1).otherwise(0))
-        .withColumn("session_index", F.sum("_start").over(running) - F.lit(1))
-        .groupBy("user_id", "session_index")
-        .agg(
-            F.min("created_at_ts").alias("session_start"),
-            F.max("created_at_ts").alias("last_start"),
-            F.count(F.lit(1)).alias("visits"),
-        )
+    """Per rep: work sessions, split where consecutive visit starts are more than the gap apart.
+
+    Starts are bucketed into bins half a gap wide, which can never hold a
+    session break; sessions are then found over each rep's bins alone (bounded
+    by the time span, not the number of visits) and their first start, last
+    start and visit count summed up from the bins.  No task holds all of a
+    rep's visits.
+    """
+    gap_micros = int(round(cfg.session_gap_minutes * 60 * 1_000_000))
+    starts = one_row_per_visit(visits_curated).select(
+        "user_id", F.unix_micros("created_at_ts").alias("_t"), F.lit(gap_micros).alias("_gap")
+    )
+    bins = bin_clusters(starts, ["user_id"], "_t", "_gap", integral=True)
+    return bins.groupBy("user_id", F.col("cluster_index").alias("session_index")).agg(
+        F.timestamp_micros(F.min("bin_min")).alias("session_start"),
+        F.timestamp_micros(F.max("bin_max")).alias("last_start"),
+        F.sum("bin_rows").alias("visits"),
     )
 
 
