@@ -168,6 +168,44 @@ def approved_photo_share(visits_curated: DataFrame, images: DataFrame, recogniti
     )
 
 
+def store_share_of_shelf(
+    visits_curated: DataFrame, images: DataFrame, recognitions: DataFrame, inferences: DataFrame
+) -> DataFrame:
+    """Per store and library object: facings in the store's recognized photos and their share.
+
+    A facing is a distinct detection in a photo linked to one of the store's
+    curated visits through an active image; each store's shares sum to 1.
+    """
+    stores = visits_curated.select("visit_id", "store_id").distinct()
+    photos = _photos_of_visits(visits_curated, images, recognitions).select("visit_id", "recognition_id").distinct()
+    store_photos = photos.join(stores, "visit_id", "inner").select("store_id", "recognition_id").distinct()
+    facings = (
+        inferences.select("recognition_id", "library_object_id", "inference_id")
+        .join(store_photos, "recognition_id", "inner")
+        .select("store_id", "library_object_id", "inference_id")
+        .distinct()
+        .groupBy("store_id", "library_object_id")
+        .agg(F.count(F.lit(1)).alias("facings"))
+    )
+    totals = facings.groupBy("store_id").agg(F.sum("facings").alias("store_facings"))
+    return facings.join(totals, "store_id", "inner").select(
+        "store_id", "library_object_id", "facings", "store_facings",
+        (F.col("facings") / F.col("store_facings")).alias("share"),
+    )
+
+
+def rep_photo_compliance(visits_curated: DataFrame, images: DataFrame, recognitions: DataFrame) -> DataFrame:
+    """Per rep: curated visits, those with at least one recognized active photo, and the share."""
+    visit_reps = visits_curated.select("visit_id", "user_id").distinct()
+    with_photo = _photos_of_visits(visits_curated, images, recognitions).select("visit_id").distinct()
+    return (
+        visit_reps.join(with_photo.withColumn("_photo", F.lit(1)), "visit_id", "left")
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("visits"), F.count("_photo").alias("visits_with_photo"))
+        .withColumn("compliance", F.col("visits_with_photo") / F.col("visits"))
+    )
+
+
 # --- entry points of (spark, root) ----------------------------------------------
 
 def _visits(spark: SparkSession, root: str) -> tuple[RawTables, DataFrame]:
@@ -206,6 +244,16 @@ def build_approved_photo_share(spark: SparkSession, root: str) -> DataFrame:
     return approved_photo_share(visits, raw["images"], raw["recognitions"])
 
 
+def build_store_share_of_shelf(spark: SparkSession, root: str) -> DataFrame:
+    raw, visits = _visits(spark, root)
+    return store_share_of_shelf(visits, raw["images"], raw["recognitions"], raw["inferences"])
+
+
+def build_rep_photo_compliance(spark: SparkSession, root: str) -> DataFrame:
+    raw, visits = _visits(spark, root)
+    return rep_photo_compliance(visits, raw["images"], raw["recognitions"])
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------
 
 _CV1 = """(SELECT DISTINCT v.visit_id, v.store_id, v.user_id, v.created_at - INTERVAL 6 HOUR AS created_at_ts,
@@ -286,3 +334,22 @@ SELECT user_id, count(DISTINCT recognition_id) AS photos,
        count(DISTINCT recognition_id) FILTER (WHERE is_approved) / count(DISTINCT recognition_id) AS approved_share
 FROM p GROUP BY user_id
 """
+
+STORE_SHARE_OF_SHELF_SQL = f"""
+WITH p AS (SELECT DISTINCT cv.store_id, r.recognition_id
+           FROM images i JOIN recognitions r ON i.recognition_id = r.event_id
+           JOIN {_CV1} cv ON i.visit_id = cv.visit_id
+           WHERE i.is_active),
+f AS (SELECT p.store_id, f.library_object_id, count(DISTINCT f.inference_id) AS facings
+      FROM inferences f JOIN p ON f.recognition_id = p.recognition_id GROUP BY ALL)
+SELECT store_id, library_object_id, facings, CAST(sum(facings) OVER (PARTITION BY store_id) AS BIGINT) AS store_facings,
+       facings / sum(facings) OVER (PARTITION BY store_id) AS share
+FROM f
+"""
+
+REP_PHOTO_COMPLIANCE_SQL = f"""
+WITH v AS (SELECT DISTINCT visit_id, user_id FROM {_CV1}),
+p AS (SELECT DISTINCT i.visit_id FROM images i JOIN recognitions r ON i.recognition_id = r.event_id WHERE i.is_active)
+SELECT v.user_id, count(*) AS visits, count(p.visit_id) AS visits_with_photo, count(p.visit_id) / count(*) AS compliance
+FROM v LEFT JOIN p ON v.visit_id = p.visit_id GROUP BY v.user_id
+"""
