@@ -10,7 +10,15 @@ from shelfsight.operators.joins import (
     align_sources,
 )
 from shelfsight.operators.dedup import distinct_rows, first_per_key, latest_per_key, SortKey
-from shelfsight.operators.windows import group_lower_median, cluster_by_gap, position_in_group
+from shelfsight.operators.windows import (
+    group_lower_median,
+    gap_to_previous,
+    running_group_index,
+    cluster_by_gap,
+    position_in_group,
+)
+from shelfsight.operators.columns import rename_columns
+from shelfsight.operators.scan import bin_clusters, ordered_positions
 from shelfsight.operators.graph import connected_components
 
 __all__ = [
@@ -28,6 +36,11 @@ __all__ = [
     "latest_per_key",
     "SortKey",
     "group_lower_median",
+    "gap_to_previous",
+    "running_group_index",
+    "rename_columns",
+    "bin_clusters",
+    "ordered_positions",
     "cluster_by_gap",
     "position_in_group",
     "connected_components",

@@ -24,6 +24,24 @@ def group_lower_median(df: DataFrame, keys: Sequence[str], value: str, out: str)
     return df.withColumn(out, lower_median(value).over(Window.partitionBy(*keys)))
 
 
+def gap_to_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str = "gap") -> DataFrame:
+    """``value`` minus the previous row's ``value`` within the group (NULL on the first row or any NULL)."""
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    return df.withColumn(out, F.col(value) - F.lag(F.col(value)).over(w))
+
+
+def running_group_index(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str, out: str = "group_index"
+) -> DataFrame:
+    """Running sum of a 0/1 start flag minus one: a 0-based index of the run each row belongs to."""
+    w = (
+        Window.partitionBy(*keys)
+        .orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return df.withColumn(out, F.sum(F.col(flag)).over(w) - F.lit(1))
+
+
 def cluster_by_gap(
     df: DataFrame,
     keys: Sequence[str],
@@ -48,17 +66,12 @@ def cluster_by_gap(
     """
     group = Window.partitionBy(*keys)
     ordered = group.orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    previous = F.lag(F.col(value)).over(ordered)
     tolerance = scaled_tolerance(lower_median(size).over(group), factor, floor)
-    return (
-        df.withColumn("_prev", previous)
-        .withColumn("_tol", tolerance)
-        .withColumn(gap_col, F.col(value) - F.col("_prev"))
-        .withColumn("_start", break_flag(F.col("_prev"), F.col(value), F.col("_tol")))
-        .withColumn(index_col, F.sum("_start").over(running) - F.lit(1))
-        .drop("_prev", "_tol", "_start")
+    with_prev = df.withColumn("_prev", F.lag(F.col(value)).over(ordered)).withColumn("_tol", tolerance)
+    flagged = with_prev.withColumn(gap_col, F.col(value) - F.col("_prev")).withColumn(
+        "_start", break_flag(F.col("_prev"), F.col(value), F.col("_tol"))
     )
+    return running_group_index(flagged, keys, order, "_start", out=index_col).drop("_prev", "_tol", "_start")
 
 
 def position_in_group(

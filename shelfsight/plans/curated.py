@@ -14,6 +14,7 @@ from shelfsight.functions.text import (
 )
 from shelfsight.functions.time import minutes_between, shift_hours
 from shelfsight.operators.dedup import SortKey, first_per_key
+from shelfsight.operators.columns import rename_columns
 from shelfsight.operators.filters import exclude_keywords, keep_active, role_cohort
 from shelfsight.operators.joins import lookup_by, optional_lookup
 from shelfsight.sources.raw import RawTables
@@ -65,13 +66,8 @@ def curated_users(users: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFr
 
 def curated_stores(stores: DataFrame) -> DataFrame:
     """Active stores: thirteen columns renamed to English, five name columns title-cased."""
-    cols = [F.col("store_id")]
-    for raw, curated in STORE_RENAMES.items():
-        value = F.col(raw)
-        if curated in STORE_TITLE_CASE:
-            value = title_case(value)
-        cols.append(value.alias(curated))
-    return keep_active(stores).select(*cols)
+    renamed = rename_columns(keep_active(stores).select("store_id", *STORE_RENAMES), STORE_RENAMES)
+    return renamed.withColumns({c: title_case(c) for c in STORE_TITLE_CASE})
 
 
 def curated_routes(routes: DataFrame, users: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -160,3 +160,28 @@ def test_overwrite_replaces_rows_and_schema(spark):
     with pytest.raises(SchemaChanged):
         overwrite_table(spark.createDataFrame([(1,)], "w bigint"), target, overwrite_schema=False)
     assert sorted(r.z for r in read_table(spark, target).collect()) == [2.5, 3.5]
+
+
+def test_rename_and_title_case_stores(spark):
+    from shelfsight.sources.schemas import raw_schema
+
+    row = (1, "CB1", "TIENDA doña", "col. centro", "ABARROTES", "jefe uno", "cedi NORTE", "T1", "T2", 3, "GC", "GV", 1.0, 2.0, True)
+    stores = spark.createDataFrame([row, (2, *row[1:-1], None)], raw_schema("stores"))
+    got = curated.curated_stores(stores).collect()
+    assert len(got) == 1
+    assert got[0].asDict() == {
+        "store_id": 1, "client_id": "CB1", "client_name": "Tienda Doña", "neighborhood": "Col. Centro",
+        "business_type": "Abarrotes", "supervisor_name": "Jefe Uno", "cedi": "Cedi Norte", "size_1": "T1",
+        "size_2": "T2", "doors": 3, "commercial_management": "GC", "sales_management": "GV",
+        "latitude": 1.0, "longitude": 2.0,
+    }
+
+
+def test_routes_keep_the_role_cohort_whatever_its_activity(spark):
+    users = spark.createDataFrame(
+        [(1, "a", "x", 2, False), (2, "b", "y", 1, True)],
+        "user_id bigint, identification string, fullname string, role int, is_active boolean",
+    )
+    routes = spark.createDataFrame([(10, 5, 1, True), (11, 5, 2, True), (12, 6, 1, None)], "route_id bigint, store_id bigint, user_id bigint, is_active boolean")
+    got = curated.curated_routes(routes, users)
+    assert got.columns == ["user_id", "route_id", "store_id"] and [tuple(r) for r in got.collect()] == [(1, 10, 5)]
