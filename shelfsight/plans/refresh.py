@@ -1,6 +1,6 @@
 """Full refresh of the curated tables, and publishing one curated table.
 
-Run as a scheduled job::
+Run as a scheduled job (repository root on ``PYTHONPATH``)::
 
     python -m shelfsight.plans.refresh --source-root /data/raw \\
         --catalog spark_catalog --namespace curated
