@@ -69,3 +69,50 @@ def build_image_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def build_rep_store_territories(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables.from_folder(spark, root)
     return rep_store_territories(curated_visits(raw["visits"], raw["users"]))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------
+
+# Reachability by recursion over star edges (both directions); each node's group is its smallest reachable node.
+IMAGE_DUPLICATE_GROUPS_SQL = """
+WITH RECURSIVE
+nodes AS (SELECT DISTINCT img_id AS node FROM images),
+star AS (
+    SELECT i.img_id AS a, m.c AS b FROM images i
+    JOIN (SELECT original_url, min(img_id) AS c FROM images WHERE original_url IS NOT NULL GROUP BY 1) m
+      ON i.original_url = m.original_url
+    UNION
+    SELECT i.img_id, m.c FROM images i
+    JOIN (SELECT recognition_id, min(img_id) AS c FROM images WHERE recognition_id IS NOT NULL GROUP BY 1) m
+      ON i.recognition_id = m.recognition_id
+),
+edges AS (SELECT a AS src, b AS dst FROM star UNION SELECT b, a FROM star),
+reach(node, other) AS (
+    SELECT node, node FROM nodes
+    UNION
+    SELECT r.node, e.dst FROM reach r JOIN edges e ON r.other = e.src
+),
+comp AS (SELECT node, min(other) AS group_id FROM reach GROUP BY node)
+SELECT node AS img_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM comp
+"""
+
+REP_STORE_TERRITORIES_SQL = """
+WITH RECURSIVE
+pairs AS (SELECT DISTINCT v.store_id, v.user_id
+          FROM visits v JOIN (SELECT user_id FROM users WHERE role = 2) u ON v.user_id = u.user_id
+          WHERE v.is_active),
+star AS (SELECT p.store_id AS a, m.c AS b FROM pairs p
+         JOIN (SELECT user_id, min(store_id) AS c FROM pairs GROUP BY 1) m ON p.user_id = m.user_id),
+edges AS (SELECT a AS src, b AS dst FROM star UNION SELECT b, a FROM star),
+reach(node, other) AS (
+    SELECT DISTINCT store_id, store_id FROM pairs
+    UNION
+    SELECT r.node, e.dst FROM reach r JOIN edges e ON r.other = e.src
+),
+comp AS (SELECT node AS store_id, min(other) AS territory_id FROM reach GROUP BY node)
+SELECT c.store_id, c.territory_id,
+       count(*) OVER (PARTITION BY c.territory_id) AS stores,
+       (SELECT count(DISTINCT p.user_id) FROM pairs p JOIN comp c2 ON p.store_id = c2.store_id
+        WHERE c2.territory_id = c.territory_id) AS reps
+FROM comp c
+"""

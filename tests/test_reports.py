@@ -24,6 +24,8 @@ CASES = [
     (quality.build_duplicate_key_report, quality.DUPLICATE_KEY_REPORT_SQL),
     (quality.build_orphan_reference_report, quality.ORPHAN_REFERENCE_REPORT_SQL),
     (quality.build_quarantine_bad_boxes, quality.QUARANTINE_BAD_BOXES_SQL),
+    (graphs.build_image_duplicate_groups, graphs.IMAGE_DUPLICATE_GROUPS_SQL),
+    (graphs.build_rep_store_territories, graphs.REP_STORE_TERRITORIES_SQL),
 ]
 
 
