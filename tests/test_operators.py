@@ -27,6 +27,7 @@ def _one(spark, values, ddl="s string"):
 
 
 def test_title_case(spark):
+    # Names made up for the test.
     df = _one(spark, ["JOSÉ ÑAÑEZ", "o'neil ana-maría", "s.a. de c.v.", "  two  spaces ", None])
     got = [r[0] for r in df.select(title_case("s")).collect()]
     assert got == ["José Ñañez", "O'neil Ana-maría", "S.a. De C.v.", "  Two  Spaces ", None]
@@ -70,6 +71,7 @@ def test_time_helpers(spark):
 
 
 def test_parse_box(spark):
+    # Box texts made up for the test, one deliberately broken.
     df = _one(spark, ['{"height":1}', '{"height":"1.5","width":2}', "nope"])
     rows = df.select(parse_box(F.col("s")).alias("b")).select("b.height", "b.width", "b.x_min").collect()
     assert [tuple(r) for r in rows] == [(1.0, None, None), (None, 2.0, None), (None, None, None)]

@@ -162,6 +162,7 @@ def test_components_on_a_long_chain(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Box texts made up for the test, including deliberately broken JSON.
     rows = [
         (1, 1, None),
         (2, 1, "nope"),

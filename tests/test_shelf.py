@@ -38,7 +38,8 @@ def _box(x_min, x_max, y_min, y_max, height):
     )
 
 
-# (inference_id, photo, box json, expected row, expected position)
+# (inference_id, photo, box json, expected row, expected position); boxes made up for the test,
+# including deliberately broken JSON.
 LAYOUT_CASES = [
     (1, 1, _box(100, 140, 0, 50, 50), "r0", 2),     # median 50, tolerance 30
     (2, 1, _box(10, 50, 10, 60, 50), "r0", 1),      # position follows x_min
