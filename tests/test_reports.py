@@ -179,3 +179,15 @@ def test_quarantine_reasons(spark):
     got = {r.inference_id: r.reason for r in quality.quarantine_bad_boxes(df).collect()}
     assert got == {1: "null_box", 2: "not_object", 3: "not_object", 4: "not_object", 5: "missing_field",
                    6: "bad_geometry", 8: "missing_field", 9: "not_object"}
+
+
+def test_quarantine_writes_clean_and_quarantined_tables(spark, odd):
+    from shelfsight.sources import read_table
+    from shelfsight.sources.raw import RawTables
+
+    inferences = RawTables.from_folder(spark, odd)["inferences"]
+    clean_name, bad_name = quality.write_box_quarantine(inferences, "quarantine_case.clean", "quarantine_case.bad")
+    clean, bad = read_table(spark, clean_name), read_table(spark, bad_name)
+    assert clean.count() + bad.count() == inferences.distinct().count()
+    assert bad.join(clean, "inference_id", "inner").count() == 0
+    assert clean.where(F.col("height") <= 0).count() == 0 and set(bad.columns) >= {"reason", "bounding_box"}
