@@ -75,11 +75,13 @@ class KeyedTable:
         if not self.exists():
             self._write(new, dynamic=False)
             return
-        stored = self._stored()
         buckets = touched.select(BUCKET).distinct()
+        # At most ``buckets`` small integers reach the driver; they prune the scan
+        # to the partitions this update rewrites.
+        wanted = [r[BUCKET] for r in buckets.collect()]
+        stored = self._stored().where(F.col(BUCKET).isin(wanted))
         kept = (
-            stored.join(buckets, BUCKET, "left_semi")
-            .where(~F.col(MARKER))
+            stored.where(~F.col(MARKER))
             .join(touched.drop(BUCKET), self.keys, "left_anti")
             .select(*new.columns)
         )
