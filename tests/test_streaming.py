@@ -106,3 +106,47 @@ def test_reconciled_answers_stream(spark, odd):
         raw["questions"], raw["tasks"], raw["visits"], raw["users"], log, target, _fresh("cp"),
     ).awaitTermination()
     _same(target.read(), answers.AnswerInputs(raw).reconciled())
+
+
+def test_shelf_layout_stream_resumes_after_a_stop(spark, odd):
+    raw = RawTables.from_folder(spark, odd)
+    landing, cp = os.path.join(_fresh("landing"), "in"), _fresh("cp")
+    boxes = BatchLog(spark, _fresh("boxes"), ["recognition_id"], buckets=4)
+    target = KeyedTable(spark, _fresh("layout"), ["recognition_id"], buckets=4)
+    first, second = raw["inferences"].randomSplit([0.5, 0.5], seed=9)  # a photo's boxes fall in both halves
+
+    def run():
+        streaming.start_shelf_layout(
+            streaming.read_stream(spark, landing, "inferences", 1), raw["recognitions"], boxes, target, cp
+        ).awaitTermination()
+
+    _land(first, landing, 2)
+    run()
+    _land(second, landing, 2)
+    run()
+    _same(target.read().select(*shelf.LAYOUT_COLUMNS), shelf.shelf_layout(raw["inferences"], raw["recognitions"]))
+
+
+def test_reconciled_answers_stream_resumes_after_a_stop(spark, odd):
+    raw = RawTables.from_folder(spark, odd)
+    a_landing, u_landing = os.path.join(_fresh("a"), "in"), os.path.join(_fresh("u"), "in")
+    log = BatchLog(spark, _fresh("log"), ["visit_id", "question_id"], buckets=4)
+    target = KeyedTable(spark, _fresh("rec"), ["visit_id", "question_id"], buckets=4)
+    cp = _fresh("cp")
+    a1, a2 = raw["automatic_responses"].randomSplit([0.5, 0.5], seed=1)
+    u1, u2 = raw["responses"].randomSplit([0.5, 0.5], seed=2)
+
+    def run():
+        streaming.start_reconciled_answers(
+            streaming.read_stream(spark, a_landing, "automatic_responses", 1),
+            streaming.read_stream(spark, u_landing, "responses", 1),
+            raw["questions"], raw["tasks"], raw["visits"], raw["users"], log, target, cp,
+        ).awaitTermination()
+
+    _land(a1, a_landing, 1)
+    _land(u1, u_landing, 2)
+    run()
+    _land(a2, a_landing, 2)
+    _land(u2, u_landing, 1)
+    run()
+    _same(target.read(), answers.AnswerInputs(raw).reconciled())
