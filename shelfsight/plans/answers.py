@@ -7,8 +7,10 @@ rep's latest value otherwise.
 
 Plan shape: the reps' answers are reduced to one row per key with a
 map-side-combined aggregate; automatic and user answers are aligned with a
-left join plus the unmatched user rows (both over the same shuffle by key);
-catalog lookups (questions, tasks) are small and broadcast by size.
+left join plus an anti join for the unmatched user rows, so adaptive
+execution can split a key that holds many automatic rows; automatic rows
+meet the curated visits only once, after alignment; catalog lookups
+(questions, tasks) are small and broadcast by size.
 """
 
 from __future__ import annotations
