@@ -263,6 +263,29 @@ def late_user_answers(user: DataFrame, visits_curated: DataFrame, cfg: AuditConf
     )
 
 
+def answer_correction_lag(auto: DataFrame, user: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per question: how long after the visit reps correct automatic answers.
+
+    A correction is a dated latest rep answer whose normalized value differs
+    from the automatic answer of the same visit and question (each automatic
+    row counts).  The lag is in minutes from the visit's completion (in UTC)
+    to the rep's answer, negative when the rep answered first.  Quantiles are
+    exact lower quantiles (observed values).
+    """
+    completed_utc = F.col("completed_at") + F.make_dt_interval(hours=F.lit(cfg.utc_offset_hours))
+    pairs = auto.select(*KEYS, "answer", completed_utc.alias("_done")).join(
+        user.where(F.col("created_at").isNotNull()).select(*KEYS, "value", "created_at"), KEYS, "inner"
+    )
+    corrections = pairs.where(
+        ~normalized_text("answer").eqNullSafe(normalized_text("value")) & F.col("_done").isNotNull()
+    ).select("question_id", (seconds_between(F.col("_done"), F.col("created_at")) / F.lit(60.0)).alias("lag"))
+    return corrections.groupBy("question_id").agg(
+        F.count(F.lit(1)).alias("corrections"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").alias("median_minutes"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY lag)").alias("p90_minutes"),
+    )
+
+
 # --- entry points of (spark, root) ------------------------------------------------
 
 class AnswerInputs:
@@ -339,6 +362,11 @@ def build_presentation_answer_mix(spark: SparkSession, root: str) -> DataFrame:
     return presentation_answer_mix(i.reconciled(), i.raw["questions"])
 
 
+def build_answer_correction_lag(spark: SparkSession, root: str) -> DataFrame:
+    i = _inputs(spark, root)
+    return answer_correction_lag(i.auto, i.user)
+
+
 def build_late_user_answers(spark: SparkSession, root: str) -> DataFrame:
     i = _inputs(spark, root)
     return late_user_answers(i.user, i.visits)
@@ -473,3 +501,14 @@ SELECT u.visit_id, u.question_id, u.resp_id, (epoch_us(u.created_at) - epoch_us(
 FROM ({LATEST_USER_ANSWERS_SQL}) u JOIN v ON u.visit_id = v.visit_id
 WHERE u.created_at > v.done
 """
+
+ANSWER_CORRECTION_LAG_SQL = f"""
+WITH c AS (
+    SELECT a.question_id, (epoch_us(u.created_at) - epoch_us(a.completed_at + INTERVAL 6 HOUR)) / 60000000.0 AS lag
+    FROM ({AUTOMATIC_ANSWERS_SQL}) a JOIN ({LATEST_USER_ANSWERS_SQL}) u
+      ON a.visit_id = u.visit_id AND a.question_id = u.question_id
+    WHERE u.created_at IS NOT NULL AND a.completed_at IS NOT NULL
+      AND lower(trim(a.answer)) IS DISTINCT FROM lower(trim(u.value)))
+SELECT question_id, count(*) AS corrections, quantile_disc(lag, 0.5) AS median_minutes, quantile_disc(lag, 0.9) AS p90_minutes
+FROM c GROUP BY question_id
+"""

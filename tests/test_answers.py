@@ -23,6 +23,7 @@ CASES = [
     (a.build_answer_value_frequencies, a.ANSWER_VALUE_FREQUENCIES_SQL),
     (a.build_presentation_answer_mix, a.PRESENTATION_ANSWER_MIX_SQL),
     (a.build_late_user_answers, a.LATE_USER_ANSWERS_SQL),
+    (a.build_answer_correction_lag, a.ANSWER_CORRECTION_LAG_SQL),
 ]
 
 
