@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -82,22 +82,26 @@ def correction_examples(auto: DataFrame, user: DataFrame) -> DataFrame:
             F.coalesce(normalized_text("answer"), F.lit("none")).alias("answer_key"),
             numeric.cast("double").alias("answer_is_number"),
             F.coalesce(F.when(numeric, trim_white_space("answer").try_cast("double")), F.lit(0.0)).alias("answer_number"),
-            F.coalesce(_hour(F.col("completed_at")), F.lit(-1.0)).alias("hour"),
+            F.coalesce(_hour(F.col("completed_at")).cast("int").cast("string"), F.lit("none")).alias("hour_key"),
             F.coalesce(F.col("_dated"), F.lit(False)).alias("has_user_answer"),
             label.alias("label"),
         )
     )
 
 
+# Width of the hashed one-hot space for categorical features.
+HASHED_FEATURES = 1 << 14
+
+
 def _correction_pipeline() -> Pipeline:
-    cats = ["type_key", "question_key", "answer_key"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
-    encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep")
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_v" for c in cats] + ["answer_is_number", "answer_number", "hour"], outputCol="features"
+    # Question, type, answer text and hour are hashed one-hot features: no
+    # dictionary of categories is built on the driver, however many there are.
+    cats = FeatureHasher(
+        inputCols=["type_key", "question_key", "answer_key", "hour_key"], outputCol="cats_v", numFeatures=HASHED_FEATURES
     )
+    assembler = VectorAssembler(inputCols=["cats_v", "answer_is_number", "answer_number"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05, maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[cats, assembler, lr])
 
 
 def fit_correction_model(examples: DataFrame) -> FittedModel:
@@ -157,17 +161,15 @@ def duration_examples(visits_curated: DataFrame, auto: DataFrame, user: DataFram
 
 
 def _duration_pipeline() -> Pipeline:
-    rep = StringIndexer(inputCol="rep_key", outputCol="rep_i", handleInvalid="keep")
-    day = StringIndexer(inputCol="weekday", outputCol="weekday_i", handleInvalid="keep")
-    encoder = OneHotEncoder(inputCols=["rep_i", "weekday_i"], outputCols=["rep_v", "weekday_v"], handleInvalid="keep")
-    # Stores are many and keep arriving: hash them instead of keeping a dictionary.
-    stores = FeatureHasher(inputCols=["store_key"], outputCol="store_v", numFeatures=1 << 12)
-    assembler = VectorAssembler(inputCols=["rep_v", "weekday_v", "store_v", "hour", "planned_questions"], outputCol="features")
+    # Reps, stores and weekdays are hashed one-hot features: reps and stores are
+    # many and keep arriving, and hashing builds no dictionary on the driver.
+    cats = FeatureHasher(inputCols=["rep_key", "store_key", "weekday"], outputCol="cats_v", numFeatures=HASHED_FEATURES)
+    assembler = VectorAssembler(inputCols=["cats_v", "hour", "planned_questions"], outputCol="features")
     # Penalise raw coefficients, so rarely seen reps and stores shrink towards the mean.
     lr = LinearRegression(
         featuresCol="features", labelCol="label", regParam=10.0, elasticNetParam=0.0, standardization=False, maxIter=50
     )
-    return Pipeline(stages=[rep, day, encoder, stores, assembler, lr])
+    return Pipeline(stages=[cats, assembler, lr])
 
 
 def fit_duration_model(examples: DataFrame) -> FittedModel:
