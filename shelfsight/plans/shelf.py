@@ -188,16 +188,31 @@ def top_row_products(layout: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> Da
 
 
 def neighbor_product_pairs(layout: DataFrame) -> DataFrame:
-    """How often each ordered pair of library objects stands side by side on a shelf row."""
-    w = Window.partitionBy("recognition_id", "shelf_row").orderBy("shelf_position")
+    """How often each ordered pair of library objects stands side by side on a shelf row.
+
+    Every box is the left member of pair ``position`` and the right member of
+    pair ``position - 1``; grouping by photo, row and pair gives groups of at
+    most two rows, so no shelf row is gathered in one place however long it is.
+    """
+    sides = layout.select(
+        "recognition_id", "shelf_row",
+        F.explode(
+            F.array(
+                F.struct(F.col("shelf_position").alias("_pair"), F.lit(True).alias("_left"), "library_object_id"),
+                F.struct((F.col("shelf_position") - 1).alias("_pair"), F.lit(False).alias("_left"), "library_object_id"),
+            )
+        ).alias("_s"),
+    ).select("recognition_id", "shelf_row", "_s.*")
+    def member(left: bool) -> F.Column:
+        # A struct, so a NULL object id still marks its box as present.
+        return F.max(F.when(F.col("_left") == left, F.struct("library_object_id")))
+
+    pairs = sides.groupBy("recognition_id", "shelf_row", "_pair").agg(
+        member(True).alias("_l"), member(False).alias("_r")
+    )
     return (
-        layout.select(
-            F.col("library_object_id").alias("left_object_id"),
-            F.lead("library_object_id").over(w).alias("right_object_id"),
-            F.lead("shelf_position").over(w).alias("_next_position"),
-            "shelf_position",
-        )
-        .where(F.col("_next_position") == F.col("shelf_position") + 1)
+        pairs.where(F.col("_l").isNotNull() & F.col("_r").isNotNull())
+        .select(F.col("_l.library_object_id").alias("left_object_id"), F.col("_r.library_object_id").alias("right_object_id"))
         .groupBy("left_object_id", "right_object_id")
         .agg(F.count(F.lit(1)).alias("adjacencies"))
     )
