@@ -36,3 +36,11 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, build, sql):
     root = request.getfixturevalue(folder)
     assert_same_rows(build(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_curated_images_hold_each_url_once(spark, request, folder):
+    images = c.build_curated_images(spark, request.getfixturevalue(folder))
+    rows = images.select("original_url").collect()
+    urls = [r.original_url for r in rows]
+    assert len(urls) == len(set(urls))  # NULL URLs collapse into one row too
