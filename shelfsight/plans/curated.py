@@ -278,11 +278,12 @@ def images_without_recognition(images: DataFrame, recognitions: DataFrame) -> Da
 
 def duplicate_image_urls(images: DataFrame) -> DataFrame:
     """Original URLs held by two or more images, with how many images and visits share each."""
+    # Image ids are unique, so counting rows counts distinct images.
     return (
         images.where(F.col("original_url").isNotNull())
         .groupBy("original_url")
         .agg(
-            F.count_distinct("img_id").alias("images"),
+            F.count(F.lit(1)).alias("images"),
             F.count_distinct("visit_id").alias("visits"),
             F.min("img_id").alias("first_img_id"),
         )

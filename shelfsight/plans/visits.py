@@ -92,14 +92,17 @@ def visit_photo_funnel(
     active = keep_active(images).select("img_id", "visit_id", F.col("recognition_id").alias("event_id"))
     day_images = active.join(days, "visit_id", "inner")
     events = recognitions.select("event_id").distinct().withColumn("_recognized", F.lit(True))
-    image_counts = (
+    # Image ids are unique and a visit falls on one local day, so each active image
+    # appears once here: two map-side-combined aggregations replace distinct counts.
+    per_visit = (
         day_images.join(events, "event_id", "left")
-        .groupBy("local_day")
-        .agg(
-            F.count_distinct("visit_id").alias("visits_with_images"),
-            F.count_distinct("img_id").alias("images"),
-            F.count_distinct(F.when(F.col("_recognized"), F.col("img_id"))).alias("recognized_images"),
-        )
+        .groupBy("local_day", "visit_id")
+        .agg(F.count(F.lit(1)).alias("_images"), F.count(F.col("_recognized")).alias("_recognized"))
+    )
+    image_counts = per_visit.groupBy("local_day").agg(
+        F.count(F.lit(1)).alias("visits_with_images"),
+        F.sum("_images").alias("images"),
+        F.sum("_recognized").alias("recognized_images"),
     )
     photo_days = (
         day_images.select("event_id", "local_day").distinct()
@@ -158,11 +161,12 @@ def approved_photo_share(visits_curated: DataFrame, images: DataFrame, recogniti
     photos = _photos_of_visits(visits_curated, images, recognitions).select(
         "user_id", "recognition_id", "is_approved"
     ).distinct()
+    # Recognition ids are unique, so the distinct rows hold each photo of a rep once.
     return (
         photos.groupBy("user_id")
         .agg(
-            F.count_distinct("recognition_id").alias("photos"),
-            F.count_distinct(F.when(F.col("is_approved"), F.col("recognition_id"))).alias("approved"),
+            F.count(F.lit(1)).alias("photos"),
+            F.count(F.when(F.col("is_approved"), 1)).alias("approved"),
         )
         .withColumn("approved_share", F.col("approved") / F.col("photos"))
     )
