@@ -133,9 +133,10 @@ def ordered_positions(
 ) -> DataFrame:
     """Add a 1-based position within each group by ``order_cols`` ascending, NULLs first.
 
-    With ``prev_of``, also add ``previous``: that column's value on the row
-    before in the same group (NULL on a group's first row).  Rows tied in
-    every order column take consecutive positions in an arbitrary order.
+    With ``prev_of`` (a double or string column), also add ``previous``: that
+    column's value on the row before in the same group (NULL on a group's
+    first row).  Rows tied in every order column take consecutive positions in
+    an arbitrary order.  NULL group values form a group of their own.
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
     sort = [F.col(c).asc_nulls_first() for c in group_cols + order_cols]
@@ -165,7 +166,9 @@ def ordered_positions(
     ).where(F.col("_offset") > 0)
     # At most one group per partition continues from an earlier one: the table is
     # bounded by the partition count, so broadcasting it is safe.
-    joined = local.join(F.broadcast(offsets), ["_pid", *group_cols], "left")
+    offsets = offsets.select(*[F.col(c).alias(f"_o{c}") for c in ["_pid", *group_cols]], *offsets.columns[len(group_cols) + 1:])
+    on = [local[c].eqNullSafe(offsets[f"_o{c}"]) for c in ["_pid", *group_cols]]
+    joined = local.join(F.broadcast(offsets), on, "left")
     out = joined.withColumn(position, F.col("_pos") + F.coalesce(F.col("_offset"), F.lit(0)))
     if prev_of is not None:
         out = out.withColumn(

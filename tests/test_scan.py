@@ -57,3 +57,13 @@ def test_bin_clusters_match_gap_clustering(spark):
         df.withColumn("k", F.monotonically_increasing_id()), ["g"], "v", "h", ["v", "k"], factor=0.0, floor=10.0
     ).select("g", "v", "cluster_index")
     _same(got, expected)
+
+
+def test_ordered_positions_with_a_null_group(spark):
+    df = spark.range(0, 30_000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(None)).otherwise(F.lit(7)).cast("bigint").alias("g"),
+        F.col("id").cast("double").alias("v"),
+    )
+    got = ordered_positions(df, ["g"], ["v"], position="pos")
+    w = Window.partitionBy("g").orderBy("v")
+    _same(got, df.select("g", "v", F.row_number().over(w).cast("bigint").alias("pos")))
