@@ -130,6 +130,7 @@ def ordered_positions(
     prev_of: str | None = None,
     position: str = "position",
     previous: str = "previous",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add a 1-based position within each group by ``order_cols`` ascending, NULLs first.
 
@@ -137,6 +138,9 @@ def ordered_positions(
     column's value on the row before in the same group (NULL on a group's
     first row).  Rows tied in every order column take consecutive positions in
     an arbitrary order.  NULL group values form a group of their own.
+    ``partitions`` sets the number of ranges (default: the session's shuffle
+    partitions); size it so one range fits a task, as adaptive execution can
+    merge ranges but not split them.
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
     sort = [F.col(c).asc_nulls_first() for c in group_cols + order_cols]
@@ -147,8 +151,9 @@ def ordered_positions(
         fields.append(T.StructField("_prev", df.schema[prev_of].dataType))
     # Partition ids come from sampled range bounds, which a second evaluation could
     # draw differently: number the rows once and continue from the written copy.
+    ranged = df.repartitionByRange(partitions, *sort) if partitions else df.repartitionByRange(*sort)
     local = materialize(
-        df.repartitionByRange(*sort)
+        ranged
         .sortWithinPartitions(*sort)
         .mapInPandas(_local_positions(group_cols, prev_of), T.StructType(fields))
     )

@@ -59,22 +59,26 @@ def photo_median_height(inferences: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG
     )
 
 
-def large_photo_ids(parsed: DataFrame, cfg: AuditConfig) -> list:
-    """Photos with more than ``cfg.large_photo_boxes`` boxes.
+def large_photos(parsed: DataFrame, cfg: AuditConfig) -> dict:
+    """Photos with more than ``cfg.large_photo_boxes`` boxes, with their box counts.
 
     A map-side-combined count per photo; at most ``rows / large_photo_boxes``
-    ids reach the driver.
+    photos reach the driver.
     """
     counts = parsed.groupBy("recognition_id").agg(F.count(F.lit(1)).alias("_n"))
-    return [r.recognition_id for r in counts.where(F.col("_n") > cfg.large_photo_boxes).select("recognition_id").collect()]
+    return {r.recognition_id: r._n for r in counts.where(F.col("_n") > cfg.large_photo_boxes).collect()}
 
 
-def _split_by_size(parsed: DataFrame, cfg: AuditConfig) -> tuple[DataFrame, DataFrame | None]:
-    large = large_photo_ids(parsed, cfg)
+def _split_by_size(parsed: DataFrame, cfg: AuditConfig) -> tuple[DataFrame, DataFrame | None, int]:
+    """(regular photos' boxes, large photos' boxes or None, ranges for the large ones' ordered scans)."""
+    large = large_photos(parsed, cfg)
     if not large:
-        return parsed, None
-    is_large = F.col("recognition_id").isin(large)
-    return parsed.where(~is_large), parsed.where(is_large)
+        return parsed, None, 0
+    is_large = F.col("recognition_id").isin(list(large))
+    per_task = max(cfg.scan_rows_per_task, 1)
+    min_ranges = int(parsed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(min_ranges, -(-sum(large.values()) // per_task))
+    return parsed.where(~is_large), parsed.where(is_large), ranges
 
 
 def _rows_windowed(parsed: DataFrame, cfg: AuditConfig) -> DataFrame:
@@ -89,7 +93,7 @@ def _rows_windowed(parsed: DataFrame, cfg: AuditConfig) -> DataFrame:
     )
 
 
-def _rows_split(parsed: DataFrame, cfg: AuditConfig) -> DataFrame:
+def _rows_split(parsed: DataFrame, cfg: AuditConfig, ranges: int) -> DataFrame:
     """Shelf row index of boxes of large photos, without a window over a photo's boxes.
 
     Boxes with a centre are clustered from per-bin aggregates
@@ -102,7 +106,9 @@ def _rows_split(parsed: DataFrame, cfg: AuditConfig) -> DataFrame:
     rows = parsed.join(F.broadcast(tol), "recognition_id", "inner")
     missing = rows.where(F.col("y_center").isNull())
     missing_counts = missing.groupBy("recognition_id").agg(F.count(F.lit(1)).alias("_missing"))
-    missing_rows = ordered_positions(missing, ["recognition_id"], ["x_center", "inference_id"], position="_p").select(
+    missing_rows = ordered_positions(
+        missing, ["recognition_id"], ["x_center", "inference_id"], position="_p", partitions=ranges
+    ).select(
         *rows.columns, (F.col("_p") - F.lit(1)).alias("cluster_index")
     )
     bins = bin_clusters(rows, ["recognition_id"], "y_center", "_tol").join(
@@ -119,13 +125,13 @@ def _rows_split(parsed: DataFrame, cfg: AuditConfig) -> DataFrame:
 
 def _rows(inferences: DataFrame, cfg: AuditConfig) -> DataFrame:
     """Detections with their shelf row index, and the gap to the previous box centre."""
-    regular, large = _split_by_size(parsed_boxes(inferences), cfg)
+    regular, large, ranges = _split_by_size(parsed_boxes(inferences), cfg)
     rows = _rows_windowed(regular, cfg)
     if large is None:
         return rows
     split = ordered_positions(
-        _rows_split(large, cfg), ["recognition_id"], ["y_center", "x_center", "inference_id"],
-        prev_of="y_center", previous="_prev_y",
+        _rows_split(large, cfg, ranges), ["recognition_id"], ["y_center", "x_center", "inference_id"],
+        prev_of="y_center", previous="_prev_y", partitions=ranges,
     ).withColumn("gap", F.col("y_center") - F.col("_prev_y")).drop("position", "_prev_y")
     return rows.unionByName(split.select(*rows.columns))
 
@@ -136,15 +142,15 @@ def cluster_rows_by_gap(inferences: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG
 
 
 def _layout(inferences: DataFrame, cfg: AuditConfig) -> DataFrame:
-    regular, large = _split_by_size(parsed_boxes(inferences), cfg)
+    regular, large, ranges = _split_by_size(parsed_boxes(inferences), cfg)
     order = ["x_min", "x_center", "inference_id"]
     label = prefixed_label(cfg.row_prefix, F.col("cluster_index"))
     rows = _rows_windowed(regular, cfg).withColumn("shelf_row", label)
     layout = position_in_group(rows, ["recognition_id", "shelf_row"], order, out="shelf_position")
     if large is None:
         return layout
-    split_rows = _rows_split(large, cfg).withColumn("shelf_row", label)
-    split = ordered_positions(split_rows, ["recognition_id", "shelf_row"], order, position="shelf_position")
+    split_rows = _rows_split(large, cfg, ranges).withColumn("shelf_row", label)
+    split = ordered_positions(split_rows, ["recognition_id", "shelf_row"], order, position="shelf_position", partitions=ranges)
     split = split.withColumn("shelf_position", F.col("shelf_position").cast("int"))
     return layout.select(*split.columns).unionByName(split)
 
