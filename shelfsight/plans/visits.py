@@ -198,6 +198,36 @@ def store_share_of_shelf(
     )
 
 
+def week_start(day: F.Column) -> F.Column:
+    """Monday of the week holding a date (1970-01-01 was a Thursday)."""
+    d = F.unix_date(day)
+    return F.date_from_unix_date(d - F.pmod(d + F.lit(3), F.lit(7)))
+
+
+def shelf_share_trend(
+    visits_curated: DataFrame, images: DataFrame, recognitions: DataFrame, inferences: DataFrame
+) -> DataFrame:
+    """Per store, local week and library object: facings in that week's recognized photos and their share."""
+    weeks = visits_curated.select(
+        "visit_id", "store_id", week_start(epoch_day(F.col("created_at_ts"))).alias("week_start")
+    ).distinct()
+    photos = _photos_of_visits(visits_curated, images, recognitions).select("visit_id", "recognition_id").distinct()
+    store_weeks = photos.join(weeks, "visit_id", "inner").select("store_id", "week_start", "recognition_id").distinct()
+    facings = (
+        inferences.select("recognition_id", "library_object_id", "inference_id")
+        .join(store_weeks, "recognition_id", "inner")
+        .select("store_id", "week_start", "library_object_id", "inference_id")
+        .distinct()
+        .groupBy("store_id", "week_start", "library_object_id")
+        .agg(F.count(F.lit(1)).alias("facings"))
+    )
+    totals = facings.groupBy("store_id", "week_start").agg(F.sum("facings").alias("week_facings"))
+    return facings.join(totals, ["store_id", "week_start"], "inner").select(
+        "store_id", "week_start", "library_object_id", "facings", "week_facings",
+        (F.col("facings") / F.col("week_facings")).alias("share"),
+    )
+
+
 def rep_photo_compliance(visits_curated: DataFrame, images: DataFrame, recognitions: DataFrame) -> DataFrame:
     """Per rep: curated visits, those with at least one recognized active photo, and the share."""
     visit_reps = visits_curated.select("visit_id", "user_id").distinct()
@@ -253,6 +283,11 @@ def build_store_share_of_shelf(spark: SparkSession, root: str) -> DataFrame:
     return store_share_of_shelf(visits, raw["images"], raw["recognitions"], raw["inferences"])
 
 
+def build_shelf_share_trend(spark: SparkSession, root: str) -> DataFrame:
+    raw, visits = _visits(spark, root)
+    return shelf_share_trend(visits, raw["images"], raw["recognitions"], raw["inferences"])
+
+
 def build_rep_photo_compliance(spark: SparkSession, root: str) -> DataFrame:
     raw, visits = _visits(spark, root)
     return rep_photo_compliance(visits, raw["images"], raw["recognitions"])
@@ -357,3 +392,19 @@ p AS (SELECT DISTINCT i.visit_id FROM images i JOIN recognitions r ON i.recognit
 SELECT v.user_id, count(*) AS visits, count(p.visit_id) AS visits_with_photo, count(p.visit_id) / count(*) AS compliance
 FROM v LEFT JOIN p ON v.visit_id = p.visit_id GROUP BY v.user_id
 """
+
+SHELF_SHARE_TREND_SQL = f"""
+WITH w AS (SELECT DISTINCT visit_id, store_id, {_DAY} AS d FROM {_CV1}),
+w2 AS (SELECT visit_id, store_id,
+              d - CAST((date_diff('day', DATE '1970-01-01', d) + 3) % 7 AS INTEGER) AS week_start FROM w),
+p AS (SELECT DISTINCT w2.store_id, w2.week_start, r.recognition_id
+      FROM images i JOIN recognitions r ON i.recognition_id = r.event_id
+      JOIN w2 ON i.visit_id = w2.visit_id
+      WHERE i.is_active AND i.visit_id IN (SELECT visit_id FROM {_CV1})),
+f AS (SELECT p.store_id, p.week_start, f.library_object_id, count(DISTINCT f.inference_id) AS facings
+      FROM inferences f JOIN p ON f.recognition_id = p.recognition_id GROUP BY ALL)
+SELECT store_id, CAST(week_start AS DATE) AS week_start, library_object_id, facings,
+       CAST(sum(facings) OVER (PARTITION BY store_id, week_start) AS BIGINT) AS week_facings,
+       facings / sum(facings) OVER (PARTITION BY store_id, week_start) AS share
+FROM f
+"""

@@ -20,6 +20,7 @@ CASES = [
     (visits.build_approved_photo_share, visits.APPROVED_PHOTO_SHARE_SQL),
     (visits.build_store_share_of_shelf, visits.STORE_SHARE_OF_SHELF_SQL),
     (visits.build_rep_photo_compliance, visits.REP_PHOTO_COMPLIANCE_SQL),
+    (visits.build_shelf_share_trend, visits.SHELF_SHARE_TREND_SQL),
     (quality.build_validate_raw_inputs, quality.VALIDATE_RAW_INPUTS_SQL),
     (quality.build_duplicate_key_report, quality.DUPLICATE_KEY_REPORT_SQL),
     (quality.build_orphan_reference_report, quality.ORPHAN_REFERENCE_REPORT_SQL),
