@@ -171,12 +171,14 @@ def ordered_positions(
     ).where(F.col("_offset") > 0)
     # At most one group per partition continues from an earlier one: the table is
     # bounded by the partition count, so broadcasting it is safe.
-    offsets = offsets.select(*[F.col(c).alias(f"_o{c}") for c in ["_pid", *group_cols]], *offsets.columns[len(group_cols) + 1:])
-    on = [local[c].eqNullSafe(offsets[f"_o{c}"]) for c in ["_pid", *group_cols]]
+    keys = ["_pid", *group_cols]
+    offsets = offsets.select(*[F.col(c).alias(f"_o{c}") for c in keys], *offsets.columns[len(keys):])
+    on = [local[c].eqNullSafe(offsets[f"_o{c}"]) for c in keys]
     joined = local.join(F.broadcast(offsets), on, "left")
     out = joined.withColumn(position, F.col("_pos") + F.coalesce(F.col("_offset"), F.lit(0)))
     if prev_of is not None:
         out = out.withColumn(
-            previous, F.when((F.col("_pos") == 1) & F.col("_offset").isNotNull(), F.col("_carried")).otherwise(F.col("_prev"))
+            previous,
+            F.when((F.col("_pos") == 1) & F.col("_offset").isNotNull(), F.col("_carried")).otherwise(F.col("_prev")),
         )
     return out.select(*df.columns, position, *([previous] if prev_of is not None else []))

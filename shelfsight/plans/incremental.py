@@ -25,7 +25,9 @@ def answers_table(spark, path: str, buckets: int = 64) -> KeyedTable:
     return KeyedTable(spark, path, KEYS, buckets)
 
 
-def upsert_curated_visits(table: KeyedTable, new_visits: DataFrame, users: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+def upsert_curated_visits(
+    table: KeyedTable, new_visits: DataFrame, users: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Upsert newly arrived raw visit rows by visit id and return the stored table.
 
     A visit arriving again replaces the stored one, one that is no longer

@@ -138,7 +138,9 @@ def auto_answer_override_model(inputs: AnswerInputs) -> DataFrame:
 
 # --- duration model ---------------------------------------------------------------
 
-def duration_examples(visits_curated: DataFrame, auto: DataFrame, user: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+def duration_examples(
+    visits_curated: DataFrame, auto: DataFrame, user: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """One row per curated visit with duration features; ``label`` is set for plausible durations."""
     planned = (
         auto.select(*KEYS).unionByName(user.select(*KEYS)).distinct()

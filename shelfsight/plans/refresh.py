@@ -71,8 +71,10 @@ def refresh_all(
     """Build every curated table and overwrite its stored copy; returns table name to qualified name.
 
     Each write replaces rows and schema, so a rerun after a failed run leaves
-    every table as a clean run would.  Curated visits are persisted for the
-    run because four tables read them.
+    every table as a clean run would.  Every raw table is one DataFrame for
+    the whole run, whose file listing is fixed when it is first read, so all
+    tables are built from the same snapshot of the raw files.  Curated visits
+    are persisted for the run because four tables read them.
     """
     prefix = f"{catalog}.{namespace}" if catalog else namespace
     tables = curated_tables(raw, cfg)
