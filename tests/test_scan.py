@@ -67,3 +67,17 @@ def test_ordered_positions_with_a_null_group(spark):
     got = ordered_positions(df, ["g"], ["v"], position="pos")
     w = Window.partitionBy("g").orderBy("v")
     _same(got, df.select("g", "v", F.row_number().over(w).cast("bigint").alias("pos")))
+
+
+def test_mixed_routing_equals_window_layout(spark, sf001):
+    # Photos above 15 boxes take the split path, the rest stay on windows; the union must match.
+    raw = RawTables.from_folder(spark, sf001)
+    mixed = dataclasses.replace(DEFAULT_CONFIG, large_photo_boxes=15, scan_rows_per_task=5_000)
+    parsed = shelf.parsed_boxes(raw["inferences"])
+    large = shelf.large_photos(parsed, mixed)
+    assert 0 < len(large) < parsed.select("recognition_id").distinct().count()
+    _same(
+        shelf.shelf_layout(raw["inferences"], raw["recognitions"], mixed),
+        shelf.shelf_layout(raw["inferences"], raw["recognitions"]),
+    )
+    _same(shelf.cluster_rows_by_gap(raw["inferences"], mixed), shelf.cluster_rows_by_gap(raw["inferences"]))
