@@ -187,3 +187,28 @@ def test_routes_keep_the_role_cohort_whatever_its_activity(spark):
     routes = spark.createDataFrame([(10, 5, 1, True), (11, 5, 2, True), (12, 6, 1, None)], "route_id bigint, store_id bigint, user_id bigint, is_active boolean")
     got = curated.curated_routes(routes, users)
     assert got.columns == ["user_id", "route_id", "store_id"] and [tuple(r) for r in got.collect()] == [(1, 10, 5)]
+
+
+def test_work_sessions_split_strictly_above_the_gap(spark):
+    from shelfsight.plans import visits as v
+
+    t0 = dt.datetime(2026, 3, 2, 8)
+    gap = dt.timedelta(minutes=90)
+    starts = [
+        (1, 1, t0),
+        (2, 1, t0 + gap),  # exactly the gap: same session
+        (3, 1, t0 + 2 * gap + dt.timedelta(microseconds=1)),  # just over: a new session
+        (4, 1, t0 + 2 * gap + dt.timedelta(minutes=30)),
+        (5, 2, t0),
+    ]
+    df = spark.createDataFrame(
+        [(vid, 10, uid, ts, None, 1.0, True) for vid, uid, ts in starts],
+        "visit_id bigint, store_id bigint, user_id bigint, created_at_ts timestamp, completed_at_ts timestamp, "
+        "duration_min double, visit_completed boolean",
+    )
+    got = sorted(tuple(r) for r in v.rep_workday_sessions(df).collect())
+    assert got == [
+        (1, 0, t0, t0 + gap, 2),
+        (1, 1, t0 + 2 * gap + dt.timedelta(microseconds=1), t0 + 2 * gap + dt.timedelta(minutes=30), 2),
+        (2, 0, t0, t0, 1),
+    ]
