@@ -76,3 +76,10 @@ def test_answer_merge_matches_a_full_build_and_replays_cleanly(spark, odd):
     _same(merged, expected)
     again = incremental.merge_answers(table, history, batch, raw["questions"], raw["tasks"], raw["users"])
     _same(again, expected)
+
+
+def test_refresh_job_entry_point(spark, odd, capsys):
+    refresh.main(["--source-root", odd, "--namespace", "refresh_cli"])
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert set(printed) == {"visits", "users", "questions", "products", "images", "recognitions", "responses"}
+    assert int(printed["responses"]) == read_table(spark, "refresh_cli.responses").count()
