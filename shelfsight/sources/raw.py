@@ -67,6 +67,8 @@ class RawTables:
     spark: SparkSession
     root: str | None = None
     namespace: str | None = None
+    # True when the tables were handed over as DataFrames and there is nothing to read.
+    frames_only: bool = False
     _cache: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
@@ -79,13 +81,15 @@ class RawTables:
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "RawTables":
-        tables = cls(spark, root="<frames>")
+        tables = cls(spark, frames_only=True)
         for name, df in frames.items():
             tables._cache[name] = validate_schema(df, raw_schema(name), name)
         return tables
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
+            if self.frames_only:
+                raise KeyError(f"raw table {name!r} was not given")
             self._cache[name] = scan_raw_table(
                 self.spark, name, root=self.root, namespace=self.namespace
             )
@@ -95,7 +99,7 @@ class RawTables:
         """Whether raw table ``name`` exists in this source."""
         if name in self._cache:
             return True
-        if self.root == "<frames>":
+        if self.frames_only:
             return False
         try:
             self[name]
