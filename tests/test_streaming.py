@@ -150,3 +150,17 @@ def test_reconciled_answers_stream_resumes_after_a_stop(spark, odd):
     _land(u2, u_landing, 1)
     run()
     _same(target.read(), answers.AnswerInputs(raw).reconciled())
+
+
+def test_command_line_runs_a_streaming_job(spark, odd):
+    from shelfsight.streaming.__main__ import run
+
+    raw = RawTables.from_folder(spark, odd)
+    landing = os.path.join(_fresh("landing"), "in")
+    _land(raw["responses"], landing, 2)
+    target = _fresh("cli-latest")
+    run(["latest_user_answers", "--raw-root", odd, "--landing", landing, "--target", target,
+         "--checkpoint", _fresh("cp"), "--buckets", "4"], spark=spark).awaitTermination()
+    stored = KeyedTable(spark, target, ["visit_id", "question_id"], buckets=4)
+    _same(streaming.latest_user_answers_view(stored, raw["questions"]),
+          answers.latest_user_answers(raw["responses"], raw["questions"]))
