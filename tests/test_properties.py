@@ -44,3 +44,23 @@ def test_reconciliation_ignores_input_order_and_partitioning(spark, odd):
     a = answers.AnswerInputs(raw).reconciled()
     b = answers.AnswerInputs(RawTables.from_frames(spark, shuffled)).reconciled()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd):
+    from shelfsight.plans import curated, visits
+
+    raw = RawTables.from_folder(spark, odd)
+
+    def snapshot():
+        cv = curated.curated_visits(raw["visits"], raw["users"])
+        times = cv.select("visit_id", F.unix_micros("created_at_ts").alias("s"), F.unix_micros("completed_at_ts").alias("e"), "duration_min")
+        daily = visits.rep_daily_visit_summary(cv).select("user_id", F.unix_date("local_day").alias("d"), "visits")
+        return sorted(map(tuple, times.collect()), key=str), sorted(map(tuple, daily.collect()), key=str)
+
+    before = snapshot()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
