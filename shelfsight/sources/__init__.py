@@ -3,6 +3,7 @@
 from shelfsight.sources.schemas import RAW_SCHEMAS, raw_schema
 from shelfsight.sources.raw import RawTables, scan_raw_table, validate_schema, SchemaMismatch
 from shelfsight.sources.sinks import overwrite_table, read_table, table_row_counts
+from shelfsight.sources.keyed import BatchLog, KeyedTable
 
 __all__ = [
     "RAW_SCHEMAS",
@@ -14,4 +15,6 @@ __all__ = [
     "overwrite_table",
     "read_table",
     "table_row_counts",
+    "KeyedTable",
+    "BatchLog",
 ]
