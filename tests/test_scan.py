@@ -81,3 +81,34 @@ def test_mixed_routing_equals_window_layout(spark, sf001):
         shelf.shelf_layout(raw["inferences"], raw["recognitions"]),
     )
     _same(shelf.cluster_rows_by_gap(raw["inferences"], mixed), shelf.cluster_rows_by_gap(raw["inferences"]))
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_bin_clusters_match_gap_clustering_on_random_values(spark, seed):
+    import random
+
+    from shelfsight.operators.scan import BIN, value_bin
+
+    rng = random.Random(seed)
+    rows = []
+    for g in range(1, 30):
+        tol = rng.choice([0.5, 10.0, 37.25])
+        v = rng.uniform(-100, 100)
+        for _ in range(rng.randint(1, 40)):
+            v += rng.choice([0.0, tol, tol * 1.0000001, rng.uniform(0, 2 * tol)])  # ties and gaps at the edge
+            rows.append((g, v, tol))
+    df = spark.createDataFrame(rows, "g bigint, v double, tol double").withColumn("k", F.monotonically_increasing_id())
+    bins = bin_clusters(df, ["g"], "v", "tol")
+    got = df.withColumn(BIN, value_bin(F.col("v"), F.col("tol"))).join(bins, ["g", BIN]).select("k", "cluster_index")
+    expected = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: r[1])
+        index, prev = -1, None
+        for _, v, tol in members:
+            if prev is None or v - prev > tol:
+                index += 1
+            prev = v
+            expected.setdefault((g, v), set()).add(index)
+    for r in got.join(df, "k").select("g", "v", "cluster_index").collect():
+        assert expected[(r.g, r.v)] == {r.cluster_index}
+    assert got.count() == len(rows)
