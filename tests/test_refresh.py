@@ -83,3 +83,26 @@ def test_refresh_job_entry_point(spark, odd, capsys):
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert set(printed) == {"visits", "users", "questions", "products", "images", "recognitions", "responses"}
     assert int(printed["responses"]) == read_table(spark, "refresh_cli.responses").count()
+
+
+def test_refresh_includes_stores_and_routes_when_present(spark, odd):
+    from shelfsight.sources.schemas import raw_schema
+
+    raw = RawTables.from_folder(spark, odd)
+    # Store and route rows made up for the test.
+    stores = spark.createDataFrame(
+        [(1, "C1", "TIENDA UNO", "col", "giro", "jefe", "cedi", "T1", "T2", 2, "GC", "GV", 1.0, 2.0, True),
+         (2, "C2", "tienda dos", "col", "giro", "jefe", "cedi", "T1", "T2", 2, "GC", "GV", 1.0, 2.0, None)],
+        raw_schema("stores"),
+    )
+    rep = raw["users"].where(F.col("role") == 2).select("user_id").first().user_id
+    routes = spark.createDataFrame([(10, 1, rep, True), (11, 2, rep, False)], raw_schema("routes"))
+    frames = {name: raw[name] for name in (
+        "users", "visits", "tasks", "questions", "library_objects", "products", "products_questions",
+        "images", "recognitions", "inferences", "automatic_responses", "responses")}
+    written = refresh.refresh_all(
+        RawTables.from_frames(spark, {**frames, "stores": stores, "routes": routes}), namespace="refresh_full"
+    )
+    assert {"stores", "routes"} <= set(written)
+    assert [r.client_name for r in read_table(spark, written["stores"]).collect()] == ["Tienda Uno"]
+    assert [tuple(r) for r in read_table(spark, written["routes"]).collect()] == [(rep, 10, 1)]
