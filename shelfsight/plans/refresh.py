@@ -104,7 +104,9 @@ def publish_curated_visits(spark: SparkSession, root: str, target: str, overwrit
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(description="Rebuild every curated table from the raw tables.")
+    parser = argparse.ArgumentParser(
+        prog="python -m shelfsight.plans.refresh", description="Rebuild every curated table from the raw tables."
+    )
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--source-root", help="folder holding <table>.parquet for every raw table")
     source.add_argument("--source-namespace", help="catalog namespace holding the raw tables")

@@ -22,7 +22,7 @@ JOBS = ("curated_visits", "latest_user_answers", "rep_daily_counts", "shelf_layo
 
 
 def run(argv: list[str] | None = None, spark: SparkSession | None = None):
-    parser = argparse.ArgumentParser(description="Run a shelfsight streaming job.")
+    parser = argparse.ArgumentParser(prog="python -m shelfsight.streaming", description="Run a shelfsight streaming job.")
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("--raw-root", required=True, help="folder of the raw tables used as static lookups")
     parser.add_argument("--landing", required=True, help="folder where the streamed table's Parquet files land")
