@@ -27,7 +27,6 @@ PARTS = 48
 SHARED = 4
 SIMILAR = 75
 SAMPLED = 192
-FREQUENT = 1 / 2000
 BROADCAST_IDS = 1_000_000
 
 
@@ -91,65 +90,48 @@ def _similar(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
     return materialize(likely.join(side("a"), ["a", "hash_a"]).join(side("b"), ["b", "hash_b"]).select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"))
 
 
-def _prefix(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Shingles of which any similar set has one too: all but the many that two similar sets must share.
+def _looked_at(shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray, int]]:
+    """A band, the set's shingles to look at in it, and how many of them, in any order, a similar set can't lack all of.
 
-    Frequent shingles come last, so that they are left out unless little else is there.  Of large sets
-    only a sample by hash is looked at, and as many more are taken as keeps the risk below 1e-6.
+    Of a set in a higher band this is a sample by hash; more shingles are then taken, to keep the risk below 1e-6.
     """
-    size, out = len(shingles), []
+    size = len(shingles)
     for band in range((size // SAMPLED).bit_length(), (size * 100 // SIMILAR // SAMPLED).bit_length() + 1):
         kept = shingles[(shingles >> np.uint64(40)) & np.uint64((1 << band) - 1) == 0]
-        spread = 2.3 * len(kept) ** 0.5 if band else 0
-        common = np.isin(kept, frequent, assume_unique=True)
-        order = np.concatenate([kept[~common], kept[common]])
-        out.append(mix(order[: int(len(kept) * (100 - SIMILAR) / 100 + spread) + 1] + np.uint64(band)))
-    return np.concatenate(out)
+        yield band, kept, int(len(kept) * (100 - SIMILAR) / 100 + (2.3 * len(kept) ** 0.5 if band else 0)) + 1
 
 
 def _crossing(rows: DataFrame, open_: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of documents from different components that can be similar still.
 
-    A shingle found in more than ``FREQUENT`` of the documents is frequent.  It is so among those of at
-    least one task too, and there can't be many: their uses add up to no more than all shingles.
+    They share one of their rarest shingles, by the number of these documents that hold it.
     """
     wanted = open_.select(F.col("first").alias("id"), "text_hash", "component")
     texts = rows.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted, ["id", "text_hash"])
 
-    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, documents = [], 0
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, slice_ in text_slices(batches):
-            held += shingle_sets(slice_)
-            documents += len(slice_)
-            if sum(map(len, held)) > 4_000_000:
-                yield count(held, documents)
-                held, documents = [], 0
-        yield count(held, documents)
-
-    def count(held: list[np.ndarray], documents: int) -> pa.RecordBatch:
-        found, uses = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
-        often = uses >= max(3, documents * FREQUENT)
-        return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(uses[often])], ["shingle", "uses"])
-
-    least = max(3, wanted.count() * FREQUENT)
-    often = texts.select("text").mapInArrow(common, "shingle long, uses long").groupBy("shingle").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= least)
-    frequent = np.sort(np.array([r.shingle for r in often.select("shingle").toLocalIterator()], np.int64).view(np.uint64))
-    frequent = rows.sparkSession.sparkContext.broadcast(frequent)
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, slice_ in text_slices(batches):
-            found = [_prefix(s, frequent.value) for s in shingle_sets(slice_)]
-            at = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(at)), part.column("component").take(pa.array(at)), pa.array(np.concatenate(found).view(np.int64))], ["id", "component", "shingle"])
-
-    uses = texts.select("id", "component", "text").mapInArrow(prefixes, "id long, component long, shingle long")
+            at, sizes, needed, found = [], [], [], [np.zeros(0, np.uint64)]
+            for i, shingles in enumerate(shingle_sets(slice_)):
+                for band, kept, take in _looked_at(shingles):
+                    at += [i] * len(kept)
+                    sizes += [len(shingles)] * len(kept)
+                    needed += [take + (band << 32)] * len(kept)
+                    found.append(mix(kept + np.uint64(band)))
+            at = pa.array(at, pa.int64())
+            yield pa.RecordBatch.from_arrays([part.column("id").take(at), part.column("component").take(at), pa.array(sizes, pa.int64()), pa.array(needed, pa.int64()), pa.array(np.concatenate(found).view(np.int64))], ["id", "component", "size", "needed", "shingle"])
+
+    uses = texts.select("id", "component", "text").mapInArrow(look, "id long, component long, size long, needed long, shingle long")
     by_shingle = Window.partitionBy("shingle")
+    rarity = F.dense_rank().over(Window.partitionBy("id", "needed").orderBy("users", "shingle"))
+    rare = uses.withColumn("users", F.count("*").over(by_shingle)).withColumn("rarity", rarity).where((F.col("rarity") <= F.col("needed").bitwiseAND(F.lit((1 << 32) - 1))) & (F.col("users") > 1))
     apart = F.min("component").over(by_shingle) != F.max("component").over(by_shingle)
-    uses = materialize(uses.withColumn("apart", apart).where("apart").drop("apart"))
+    rare = materialize(rare.withColumn("apart", apart).where("apart").select("shingle", "component", "id", "size"))
     # Components meet first, then their documents: a large component alone makes no pairs.
-    side = lambda name: uses.select("shingle", F.col("component").alias(f"of_{name}"), F.col("id").alias(name))
+    side = lambda name: rare.select("shingle", F.col("component").alias(f"of_{name}"), F.col("id").alias(name), F.col("size").alias(f"size_{name}"))
     met = side("a").select("shingle", "of_a").distinct().join(side("b").select("shingle", "of_b").distinct(), "shingle").where(F.col("of_a") < F.col("of_b"))
-    return met.join(side("a"), ["shingle", "of_a"]).join(side("b"), ["shingle", "of_b"]).select("a", "b").distinct()
+    near = (F.col("size_a") * 100 >= F.col("size_b") * SIMILAR) & (F.col("size_b") * 100 >= F.col("size_a") * SIMILAR)
+    return met.join(side("a"), ["shingle", "of_a"]).join(side("b"), ["shingle", "of_b"]).where(near).select("a", "b").distinct()
 
 
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -15,6 +15,7 @@ from shelfsight.llm.texts import row_numbers, text_slices
 from shelfsight.llm.unigram import WORD_MARK, Lattice, Vocabulary, default_model_path, load_vocabulary, matrices
 from shelfsight.session import materialize
 
+COUNTED_WORDS = 300_000
 END = b" "  # stands for the end of a text among the words, none of which holds a space
 
 
@@ -22,15 +23,18 @@ def _count_words(rows: DataFrame) -> DataFrame:
     """``(word, seen)``: every word of all texts with its count in the training texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter = Counter()
         for part, texts in text_slices(batches):
-            seen: Counter = Counter()
             for text, training in zip(texts, part.column("training").to_pylist()):
                 words = [*text.lower().split(), END]
-                if training:
-                    seen.update(words)
-                else:
-                    seen.update(dict.fromkeys(words, 0))
-            yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "seen"])
+                seen.update(words if training else dict.fromkeys(words, 0))
+            if len(seen) > COUNTED_WORDS:
+                yield batch(seen)
+                seen.clear()
+        yield batch(seen)
+
+    def batch(seen: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "seen"])
 
     return rows.mapInArrow(count, "word binary, seen long").groupBy("word").agg(F.sum("seen").alias("seen"))
 
