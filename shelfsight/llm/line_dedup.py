@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfsight.llm.texts import stored
 from shelfsight.operators.graph import connected_components
 from shelfsight.session import materialize
 
@@ -20,7 +21,7 @@ def character_shingles(line: Column) -> Column:
 def _bands(shingles: Column) -> Column:
     """Hashes of groups of MinHash values; each value is the shingle whose hash differs least, bitwise, from a constant."""
     least = [F.array_min(F.transform(shingles, lambda h: h.bitwiseXOR(F.xxhash64(F.lit(i))))) for i in range(BANDS * BAND_ROWS)]
-    return F.array(*(F.xxhash64(F.lit(b), *least[b * BAND_ROWS : (b + 1) * BAND_ROWS]) for b in range(BANDS)))
+    return F.array(*(F.hash(F.lit(b), *least[b * BAND_ROWS : (b + 1) * BAND_ROWS]) for b in range(BANDS)))
 
 
 def _bounded(df: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.75, id_column: st
     lines = docs.select(document.alias("document"), F.posexplode(F.split(text_column, "\n")).alias("place", "line")).where(F.trim("line") != "")
     lines = lines.withColumn("key", F.xxhash64("line"))
 
-    distinct = materialize(
+    distinct = stored(
         lines.select("key", F.struct("document", "place").alias("at"), character_shingles(F.col("line")).alias("shingles"))
         .select("key", "at", _bands(F.col("shingles")).alias("bands"))
         .groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("times"), F.any_value("bands").alias("bands"))
