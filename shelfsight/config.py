@@ -40,12 +40,6 @@ class AuditConfig:
     row_floor: float = 10.0
     # Prefix of shelf row labels (r0, r1, ...).
     row_prefix: str = "r"
-    # Photos with more boxes than this are laid out by the split path, which
-    # spreads one photo over many tasks instead of one window partition.
-    large_photo_boxes: int = 1_000_000
-    # Rows per range in the split path's ordered scans (at least one range per
-    # shuffle partition); adaptive execution merges small ranges but cannot split one.
-    scan_rows_per_task: int = 1_000_000
     # Visits longer than this many minutes are reported as anomalies.
     max_visit_minutes: float = 480.0
     # A rep's work session breaks when consecutive visit starts are further apart.

@@ -17,7 +17,8 @@ def parse_box(text: Column) -> Column:
     A field is NULL when its key is missing or its value is not a JSON number
     (a quoted number included); every field is NULL for NULL or non-object text.
     """
-    return F.from_json(text, BOX_SCHEMA)
+    strict = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+    return F.from_json(F.when(text.rlike(r"^\s*\{[^{}]*\}\s*$"), text), BOX_SCHEMA, strict)
 
 
 def box_center(low: Column, high: Column) -> Column:

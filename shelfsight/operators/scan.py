@@ -1,7 +1,7 @@
 """Ordered work on groups too large for one task.
 
-A window partitioned by a key buffers the whole key in one task.  These
-operators give the same results while splitting a large group over many
+A window partitioned by a key buffers the whole key in one task.  This
+operator gives the same results while splitting a large group over many
 tasks:
 
 * :func:`bin_clusters` - gap clustering from per-bin aggregates.  Values are
@@ -9,25 +9,14 @@ tasks:
   break; a bin's first value starts a cluster exactly when it lies more than
   the tolerance above the previous non-empty bin's largest value.  Only the
   bins (bounded by the value range over the bin width) are ordered per group.
-* :func:`ordered_positions` - 1-based positions (and the previous value of a
-  column) within groups.  Rows are range-partitioned on the group and order
-  columns, so a large group spans several partitions; each partition numbers
-  its rows, and groups that continue from an earlier partition get the
-  earlier partitions' counts added from a table with at most one row per
-  partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from shelfsight.session import materialize
 
 BIN = "_bin"
 
@@ -73,112 +62,3 @@ def bin_clusters(
         .withColumn("cluster_index", F.sum("_start").over(running) - F.lit(1))
         .drop("_start", "_tol")
     )
-
-
-def _same_as_previous(pdf: pd.DataFrame, cols: Sequence[str]) -> np.ndarray:
-    """Whether each row's group equals the previous row's (NULLs equal), for a sorted frame."""
-    same = np.ones(len(pdf), dtype=bool)
-    if len(pdf):
-        same[0] = False
-    for c in cols:
-        cur = pdf[c]
-        prev = cur.shift(1)
-        equal = (cur == prev) | (cur.isna() & prev.isna())
-        same &= equal.to_numpy(dtype=bool, na_value=False)
-    return same
-
-
-def _local_positions(group_cols: Sequence[str], prev_of: str | None):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        carry_key, carry_count, carry_last = None, 0, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            same = _same_as_previous(pdf, group_cols)
-            key0 = tuple(pdf.iloc[0][c] for c in group_cols)
-            continues = carry_key is not None and all(
-                (a == b) or (pd.isna(a) and pd.isna(b)) for a, b in zip(key0, carry_key)
-            )
-            run_id = np.cumsum(~same)
-            starts = np.flatnonzero(~same)
-            pos = np.arange(len(pdf)) - starts[run_id - 1] + 1
-            if continues:
-                pos[run_id == 1] += carry_count
-            out = pdf.assign(_pid=np.int32(pid), _pos=pos.astype(np.int64))
-            if prev_of is not None:
-                prev = pdf[prev_of].shift(1)
-                prev[~same] = None
-                if continues:
-                    prev.iloc[0] = carry_last
-                out["_prev"] = prev
-            carry_key = tuple(pdf.iloc[-1][c] for c in group_cols)
-            carry_count = int(pos[-1])
-            carry_last = pdf.iloc[-1][prev_of] if prev_of is not None else None
-            yield out
-
-    return run
-
-
-def ordered_positions(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_cols: Sequence[str],
-    *,
-    prev_of: str | None = None,
-    position: str = "position",
-    previous: str = "previous",
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add a 1-based position within each group by ``order_cols`` ascending, NULLs first.
-
-    With ``prev_of`` (a double or string column), also add ``previous``: that
-    column's value on the row before in the same group (NULL on a group's
-    first row).  Rows tied in every order column take consecutive positions in
-    an arbitrary order.  NULL group values form a group of their own.
-    ``partitions`` sets the number of ranges (default: the session's shuffle
-    partitions); size it so one range fits a task, as adaptive execution can
-    merge ranges but not split them.
-    """
-    group_cols, order_cols = list(group_cols), list(order_cols)
-    sort = [F.col(c).asc_nulls_first() for c in group_cols + order_cols]
-    fields = list(df.schema.fields) + [
-        T.StructField("_pid", T.IntegerType()), T.StructField("_pos", T.LongType())
-    ]
-    if prev_of is not None:
-        fields.append(T.StructField("_prev", df.schema[prev_of].dataType))
-    # Partition ids come from sampled range bounds, which a second evaluation could
-    # draw differently: number the rows once and continue from the written copy.
-    ranged = df.repartitionByRange(partitions, *sort) if partitions else df.repartitionByRange(*sort)
-    local = materialize(
-        ranged
-        .sortWithinPartitions(*sort)
-        .mapInPandas(_local_positions(group_cols, prev_of), T.StructType(fields))
-    )
-    # Per partition and group: its row count and last value; a group continuing from
-    # earlier partitions needs their counts added and the nearest one's last value.
-    summary = [F.max("_pos").alias("_n")]
-    if prev_of is not None:
-        summary.append(F.max_by(F.col(prev_of), F.col("_pos")).alias("_last"))
-    per_part = local.groupBy("_pid", *group_cols).agg(*summary)
-    across = Window.partitionBy(*group_cols).orderBy("_pid")
-    offsets = per_part.select(
-        "_pid", *group_cols,
-        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        *([F.lag("_last").over(across).alias("_carried")] if prev_of is not None else []),
-    ).where(F.col("_offset") > 0)
-    # At most one group per partition continues from an earlier one: the table is
-    # bounded by the partition count, so broadcasting it is safe.
-    keys = ["_pid", *group_cols]
-    offsets = offsets.select(*[F.col(c).alias(f"_o{c}") for c in keys], *offsets.columns[len(keys):])
-    on = [local[c].eqNullSafe(offsets[f"_o{c}"]) for c in keys]
-    joined = local.join(F.broadcast(offsets), on, "left")
-    out = joined.withColumn(position, F.col("_pos") + F.coalesce(F.col("_offset"), F.lit(0)))
-    if prev_of is not None:
-        out = out.withColumn(
-            previous,
-            F.when((F.col("_pos") == 1) & F.col("_offset").isNotNull(), F.col("_carried")).otherwise(F.col("_prev")),
-        )
-    return out.select(*df.columns, position, *([previous] if prev_of is not None else []))

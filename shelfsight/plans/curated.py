@@ -293,6 +293,15 @@ def duplicate_image_urls(images: DataFrame) -> DataFrame:
 
 # --- entry points of (spark, root) ----------------------------------------------
 
+def build_curated_stores(spark: SparkSession, root: str) -> DataFrame:
+    return curated_stores(RawTables.from_folder(spark, root)["stores"])
+
+
+def build_curated_routes(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables.from_folder(spark, root)
+    return curated_routes(raw["routes"], raw["users"])
+
+
 def build_curated_users(spark: SparkSession, root: str) -> DataFrame:
     return curated_users(RawTables.from_folder(spark, root)["users"])
 
@@ -519,3 +528,20 @@ SELECT original_url, count(DISTINCT img_id) AS images, count(DISTINCT visit_id)
 FROM images WHERE original_url IS NOT NULL
 GROUP BY original_url HAVING count(DISTINCT img_id) >= 2
 """
+
+_TITLE = "array_to_string(list_transform(string_split(lower({c}), ' '), lambda w: upper(w[1:1]) || w[2:]), ' ')"
+
+CURATED_STORES_SQL = f"""
+SELECT store_id, codbi AS client_id, {_TITLE.format(c='nomcli')} AS client_name,
+       {_TITLE.format(c='nomcolonia')} AS neighborhood, {_TITLE.format(c='nomgiro')} AS business_type,
+       {_TITLE.format(c='nomjefe')} AS supervisor_name, {_TITLE.format(c='cedi_name')} AS cedi,
+       tamanio_1 AS size_1, tamanio_2 AS size_2, puertas AS doors, gerencia_comercial AS commercial_management,
+       gerencia_ventas AS sales_management, lat AS latitude, lon AS longitude
+FROM stores WHERE is_active
+"""
+
+CURATED_ROUTES_SQL = """
+SELECT r.user_id, r.route_id, r.store_id
+FROM routes r JOIN (SELECT user_id FROM users WHERE role = 2) u ON r.user_id = u.user_id
+WHERE r.is_active
+"""

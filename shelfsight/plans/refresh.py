@@ -131,6 +131,8 @@ def _refresh_counts_sql() -> str:
         CURATED_IMAGES_SQL,
         CURATED_PRODUCTS_SQL,
         CURATED_QUESTIONS_SQL,
+        CURATED_ROUTES_SQL,
+        CURATED_STORES_SQL,
         CURATED_USERS_SQL,
         CURATED_VISITS_SQL,
     )
@@ -139,14 +141,14 @@ def _refresh_counts_sql() -> str:
     parts = {
         "visits": CURATED_VISITS_SQL, "users": CURATED_USERS_SQL, "questions": CURATED_QUESTIONS_SQL,
         "products": CURATED_PRODUCTS_SQL, "images": CURATED_IMAGES_SQL, "recognitions": SHELF_LAYOUT_SQL,
-        "responses": RECONCILED_ANSWERS_SQL,
+        "responses": RECONCILED_ANSWERS_SQL, "stores": CURATED_STORES_SQL, "routes": CURATED_ROUTES_SQL,
     }
     return "\nUNION ALL\n".join(
         f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in parts.items()
     )
 
 
-# Rows each curated table holds after a refresh of the core raw tables.
+# Rows each curated table holds after a refresh of all raw tables.
 REFRESH_ROW_COUNTS_SQL = _refresh_counts_sql()
 
 

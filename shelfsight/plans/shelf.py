@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shelfsight.config import DEFAULT_CONFIG, AuditConfig
 from shelfsight.functions.geometry import BOX_FIELDS, box_center, parse_box, prefixed_label, scaled_tolerance
-from shelfsight.operators.scan import BIN, bin_clusters, ordered_positions, value_bin
 from shelfsight.operators.windows import cluster_by_gap, lower_median, position_in_group
 from shelfsight.sources.raw import RawTables
 
@@ -59,31 +58,10 @@ def photo_median_height(inferences: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG
     )
 
 
-def large_photos(parsed: DataFrame, cfg: AuditConfig) -> dict:
-    """Photos with more than ``cfg.large_photo_boxes`` boxes, with their box counts.
-
-    A map-side-combined count per photo; at most ``rows / large_photo_boxes``
-    photos reach the driver.
-    """
-    counts = parsed.groupBy("recognition_id").agg(F.count(F.lit(1)).alias("_n"))
-    return {r.recognition_id: r._n for r in counts.where(F.col("_n") > cfg.large_photo_boxes).collect()}
-
-
-def _split_by_size(parsed: DataFrame, cfg: AuditConfig) -> tuple[DataFrame, DataFrame | None, int]:
-    """(regular photos' boxes, large photos' boxes or None, ranges for the large ones' ordered scans)."""
-    large = large_photos(parsed, cfg)
-    if not large:
-        return parsed, None, 0
-    is_large = F.col("recognition_id").isin(list(large))
-    per_task = max(cfg.scan_rows_per_task, 1)
-    min_ranges = int(parsed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = max(min_ranges, -(-sum(large.values()) // per_task))
-    return parsed.where(~is_large), parsed.where(is_large), ranges
-
-
-def _rows_windowed(parsed: DataFrame, cfg: AuditConfig) -> DataFrame:
+def _rows(inferences: DataFrame, cfg: AuditConfig) -> DataFrame:
+    """Detections with their shelf row index, and the gap to the previous box centre."""
     return cluster_by_gap(
-        parsed,
+        parsed_boxes(inferences),
         ["recognition_id"],
         value="y_center",
         size="height",
@@ -93,66 +71,14 @@ def _rows_windowed(parsed: DataFrame, cfg: AuditConfig) -> DataFrame:
     )
 
 
-def _rows_split(parsed: DataFrame, cfg: AuditConfig, ranges: int) -> DataFrame:
-    """Shelf row index of boxes of large photos, without a window over a photo's boxes.
-
-    Boxes with a centre are clustered from per-bin aggregates
-    (:func:`bin_clusters`); boxes without one each take a row, numbered first
-    by an ordered scan.  Per-photo tables hold one row per large photo.
-    """
-    tol = parsed.groupBy("recognition_id").agg(lower_median("height").alias("_m")).select(
-        "recognition_id", scaled_tolerance(F.col("_m"), cfg.row_factor, cfg.row_floor).alias("_tol")
-    )
-    rows = parsed.join(F.broadcast(tol), "recognition_id", "inner")
-    missing = rows.where(F.col("y_center").isNull())
-    missing_counts = missing.groupBy("recognition_id").agg(F.count(F.lit(1)).alias("_missing"))
-    missing_rows = ordered_positions(
-        missing, ["recognition_id"], ["x_center", "inference_id"], position="_p", partitions=ranges
-    ).select(
-        *rows.columns, (F.col("_p") - F.lit(1)).alias("cluster_index")
-    )
-    bins = bin_clusters(rows, ["recognition_id"], "y_center", "_tol").join(
-        F.broadcast(missing_counts), "recognition_id", "left"
-    ).select("recognition_id", BIN, (F.col("cluster_index") + F.coalesce(F.col("_missing"), F.lit(0))).alias("cluster_index"))
-    valued_rows = (
-        rows.where(F.col("y_center").isNotNull())
-        .withColumn(BIN, value_bin(F.col("y_center"), F.col("_tol")))
-        .join(bins, ["recognition_id", BIN], "inner")
-        .select(*rows.columns, "cluster_index")
-    )
-    return missing_rows.unionByName(valued_rows).drop("_tol")
-
-
-def _rows(inferences: DataFrame, cfg: AuditConfig) -> DataFrame:
-    """Detections with their shelf row index, and the gap to the previous box centre."""
-    regular, large, ranges = _split_by_size(parsed_boxes(inferences), cfg)
-    rows = _rows_windowed(regular, cfg)
-    if large is None:
-        return rows
-    split = ordered_positions(
-        _rows_split(large, cfg, ranges), ["recognition_id"], ["y_center", "x_center", "inference_id"],
-        prev_of="y_center", previous="_prev_y", partitions=ranges,
-    ).withColumn("gap", F.col("y_center") - F.col("_prev_y")).drop("position", "_prev_y")
-    return rows.unionByName(split.select(*rows.columns))
-
-
 def cluster_rows_by_gap(inferences: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per detection: gap to the previous box centre and the 0-based shelf row index."""
     return _rows(inferences, cfg).select("inference_id", "recognition_id", "gap", "cluster_index")
 
 
 def _layout(inferences: DataFrame, cfg: AuditConfig) -> DataFrame:
-    regular, large, ranges = _split_by_size(parsed_boxes(inferences), cfg)
-    order = ["x_min", "x_center", "inference_id"]
-    label = prefixed_label(cfg.row_prefix, F.col("cluster_index"))
-    rows = _rows_windowed(regular, cfg).withColumn("shelf_row", label)
-    layout = position_in_group(rows, ["recognition_id", "shelf_row"], order, out="shelf_position")
-    if large is None:
-        return layout
-    split_rows = _rows_split(large, cfg, ranges).withColumn("shelf_row", label)
-    split = ordered_positions(split_rows, ["recognition_id", "shelf_row"], order, position="shelf_position", partitions=ranges)
-    split = split.withColumn("shelf_position", F.col("shelf_position").cast("int"))
-    return layout.select(*split.columns).unionByName(split)
+    rows = _rows(inferences, cfg).withColumn("shelf_row", prefixed_label(cfg.row_prefix, F.col("cluster_index")))
+    return position_in_group(rows, ["recognition_id", "shelf_row"], ["x_min", "x_center", "inference_id"], out="shelf_position")
 
 
 def shelf_layout(inferences: DataFrame, recognitions: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -17,7 +17,10 @@ plain Parquet.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +45,11 @@ class KeyedTable:
     def exists(self) -> bool:
         try:
             self.spark.read.parquet(self.path).schema
-        except Exception:
-            return False
+        except AnalysisException as missing:
+            # Any other fault must surface: an update of a table taken for absent would replace it.
+            if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
         return True
 
     def _stored(self) -> DataFrame:
@@ -80,11 +86,10 @@ class KeyedTable:
         # to the partitions this update rewrites.
         wanted = [r[BUCKET] for r in buckets.collect()]
         stored = self._stored().where(F.col(BUCKET).isin(wanted))
-        kept = (
-            stored.where(~F.col(MARKER))
-            .join(touched.drop(BUCKET), self.keys, "left_anti")
-            .select(*new.columns)
-        )
+        rows_now = stored.where(~F.col(MARKER))
+        gone = touched.select(*(F.col(k).alias(f"_gone_{k}") for k in self.keys))
+        same_key = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_gone_{k}")) for k in self.keys))
+        kept = rows_now.join(gone, same_key, "left_anti").select(*new.columns)
         markers = buckets.select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields],
             BUCKET,

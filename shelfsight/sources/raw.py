@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -103,8 +104,10 @@ class RawTables:
             return False
         try:
             self[name]
-        except Exception:
-            return False
+        except AnalysisException as missing:
+            if missing.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND"):
+                return False
+            raise
         return True
 
     def core(self) -> dict[str, DataFrame]:

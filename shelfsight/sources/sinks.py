@@ -41,6 +41,21 @@ def _ensure_namespace(spark: SparkSession, target: str) -> None:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
 
 
+def _session_catalog_location(spark: SparkSession, target: str) -> str | None:
+    """The folder a table of the session catalog has, or gets by default.
+
+    Naming it lets a write replace files there that the catalog doesn't know, as a stopped write or
+    a catalog kept only for a session leaves them.  Other catalogs choose their own folders.
+    """
+    *catalog, namespace, table = target.split(".") if "." in target else (spark.catalog.currentDatabase(), target)
+    if (catalog or [spark.catalog.currentCatalog()])[0] != "spark_catalog":
+        return None
+    if spark.catalog.tableExists(target):
+        details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {target}").collect()}
+        return details["Location"] if details.get("Type") == "EXTERNAL" else None
+    return f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{table}"
+
+
 def overwrite_table(
     df: DataFrame,
     target: str,
@@ -65,11 +80,13 @@ def overwrite_table(
                     f"{target}: stored schema {stored.simpleString()} differs from "
                     f"{df.schema.simpleString()} and schema replacement is off"
                 )
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.mode("overwrite")
     if _is_path(target):
-        writer.save(target)
+        writer.parquet(target)
     else:
         _ensure_namespace(spark, target)
+        if location := _session_catalog_location(spark, target):
+            writer = writer.option("path", location)
         writer.option("overwriteSchema", str(overwrite_schema).lower()).saveAsTable(target)
     if verbose:
         print(f"wrote {target}")

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import dataclasses
 import json
 import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfsight.config import DEFAULT_CONFIG
+from shelfsight.functions.geometry import parse_box
 from shelfsight.plans import shelf
 
 SCHEMA = "inference_id bigint, recognition_id bigint, library_object_id bigint, score double, bounding_box string"
@@ -84,13 +84,28 @@ def _expected(rows, factor=0.6, floor=10.0):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("large", [False, True], ids=["windows", "split"])
-def test_layout_matches_brute_force(spark, seed, large):
+def test_layout_matches_brute_force(spark, seed):
     rows = _random_photos(seed)
     inferences = spark.createDataFrame(rows, SCHEMA)
     recognitions = spark.createDataFrame([], "recognition_id bigint, event_id bigint, labeled_image_path string, is_approved boolean")
-    cfg = dataclasses.replace(DEFAULT_CONFIG, large_photo_boxes=0) if large else DEFAULT_CONFIG
     got = {}
-    for r in shelf.shelf_layout(inferences, recognitions, cfg).collect():
+    for r in shelf.shelf_layout(inferences, recognitions).collect():
         got.setdefault(r.inference_id, []).append((r.shelf_row, r.shelf_position))
     assert {k: sorted(v) for k, v in got.items()} == _expected(rows)
+
+
+def test_ids_and_rows_pass_unchanged(spark):
+    """Ids above 2**53 beside NULLs, NULL photos, and one photo with very many boxes."""
+    box = '{"height":10,"width":5,"x_max":%d,"x_min":%d,"y_max":20,"y_min":10}'
+    boxes = [(i, None if i % 3 == 0 else 2**53 + i, 7 if i % 100 else None, 0.5, box % (i + 5, i)) for i in range(30_000)]
+    inferences = spark.createDataFrame(boxes, "inference_id long, library_object_id long, recognition_id long, score double, bounding_box string")
+    recognitions = spark.createDataFrame([(7, 70)], "recognition_id long, event_id long")
+    rows = shelf.shelf_layout(inferences, recognitions).collect()
+    assert sorted((r.inference_id, r.library_object_id or 0, r.recognition_id or 0) for r in rows) == [(i, o or 0, p or 0) for i, o, p, *_ in boxes]
+    assert [r.shelf_position for r in sorted(rows) if r.recognition_id] == list(range(1, 29_701))
+
+
+def test_boxes_hold_json_numbers_only(spark):
+    texts = ['{"height":"NaN"}', '{"height":"Infinity"}', "{'height':1}", '{"height":1} trailing', '{"height":"1"}', '{"height":1.5}']
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_box(F.col("t"))["height"]).collect()
+    assert [r[0] for r in rows] == [None] * 5 + [1.5]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfsight.plans import answers, curated, incremental, refresh
 from shelfsight.sources import read_table
 from shelfsight.sources.raw import RawTables
+from shelfsight.sources.sinks import overwrite_table
 from tests.helpers import assert_same_rows
 
 
@@ -21,7 +22,7 @@ def _same(a, b):
 def test_refresh_writes_every_table_and_a_rerun_changes_nothing(spark, odd):
     first = refresh.refresh_all(RawTables.from_folder(spark, odd), namespace="refresh_a")
     counts = refresh.refresh_curated_tables(spark, odd, namespace="refresh_b")
-    assert set(first) == {"visits", "users", "questions", "products", "images", "recognitions", "responses"}
+    assert set(first) == {"visits", "users", "questions", "products", "images", "recognitions", "responses", "stores", "routes"}
     assert_same_rows(counts, odd, refresh.REFRESH_ROW_COUNTS_SQL)
     for name in first:
         _same(read_table(spark, f"refresh_a.{name}"), read_table(spark, f"refresh_b.{name}"))
@@ -81,7 +82,7 @@ def test_answer_merge_matches_a_full_build_and_replays_cleanly(spark, odd):
 def test_refresh_job_entry_point(spark, odd, capsys):
     refresh.main(["--source-root", odd, "--namespace", "refresh_cli"])
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
-    assert set(printed) == {"visits", "users", "questions", "products", "images", "recognitions", "responses"}
+    assert set(printed) == {"visits", "users", "questions", "products", "images", "recognitions", "responses", "stores", "routes"}
     assert int(printed["responses"]) == read_table(spark, "refresh_cli.responses").count()
 
 
@@ -106,3 +107,13 @@ def test_refresh_includes_stores_and_routes_when_present(spark, odd):
     assert {"stores", "routes"} <= set(written)
     assert [r.client_name for r in read_table(spark, written["stores"]).collect()] == ["Tienda Uno"]
     assert [tuple(r) for r in read_table(spark, written["routes"]).collect()] == [(rep, 10, 1)]
+
+
+def test_a_table_replaces_files_its_catalog_does_not_know(spark):
+    """As a stopped write, or a catalog that ended with its session, leaves them."""
+    first, second = spark.range(5), spark.range(3).selectExpr("id", "'new' AS name")
+    overwrite_table(first, "leftover_test.things")
+    spark.sql("DROP TABLE leftover_test.things")  # the files of a table with a named folder stay
+    for _ in range(2):
+        overwrite_table(second, "leftover_test.things")
+        assert sorted(map(tuple, spark.table("leftover_test.things").collect())) == [(0, "new"), (1, "new"), (2, "new")]

@@ -1,20 +1,15 @@
-"""Split paths for large groups agree with the window paths they stand in for."""
+"""Gap clusters from per-bin aggregates agree with the window paths they stand in for."""
 
 from __future__ import annotations
 
-import dataclasses
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfsight.config import DEFAULT_CONFIG
-from shelfsight.operators.scan import bin_clusters, ordered_positions
+from shelfsight.operators.scan import bin_clusters
 from shelfsight.operators.windows import cluster_by_gap
-from shelfsight.plans import shelf
-from shelfsight.sources.raw import RawTables
 
-ALL_LARGE = dataclasses.replace(DEFAULT_CONFIG, large_photo_boxes=0)
 
 
 def _same(a, b):
@@ -23,29 +18,6 @@ def _same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_split_layout_equals_window_layout(spark, request, folder):
-    raw = RawTables.from_folder(spark, request.getfixturevalue(folder))
-    _same(
-        shelf.shelf_layout(raw["inferences"], raw["recognitions"], ALL_LARGE),
-        shelf.shelf_layout(raw["inferences"], raw["recognitions"]),
-    )
-    _same(shelf.cluster_rows_by_gap(raw["inferences"], ALL_LARGE), shelf.cluster_rows_by_gap(raw["inferences"]))
-
-
-def test_ordered_positions_across_partitions_and_batches(spark):
-    # One group of 60,000 rows spans every range partition and several Arrow batches.
-    df = spark.range(0, 60_000).select(
-        F.when(F.col("id") < 55_000, F.lit(1)).otherwise(F.col("id") % 3).cast("bigint").alias("g"),
-        (F.col("id") * 7919 % 60_013).cast("double").alias("v"),
-        F.col("id").alias("k"),
-    )
-    got = ordered_positions(df.repartition(8), ["g"], ["v", "k"], prev_of="v", position="pos", previous="prev")
-    w = Window.partitionBy("g").orderBy("v", "k")
-    expected = df.select("g", "v", "k", F.row_number().over(w).cast("bigint").alias("pos"), F.lag("v").over(w).alias("prev"))
-    _same(got, expected)
-
-
 def test_bin_clusters_match_gap_clustering(spark):
     rows = [(g, float(v)) for g, vs in {1: [0, 5, 10, 21, 40, 41.5, 60], 2: [3, 3, 14, 25.0001]}.items() for v in vs]
     df = spark.createDataFrame(rows, "g bigint, v double").withColumn("tol", F.lit(10.0)).withColumn("h", F.lit(1.0))
@@ -59,30 +31,6 @@ def test_bin_clusters_match_gap_clustering(spark):
     _same(got, expected)
 
 
-def test_ordered_positions_with_a_null_group(spark):
-    df = spark.range(0, 30_000).select(
-        F.when(F.col("id") % 2 == 0, F.lit(None)).otherwise(F.lit(7)).cast("bigint").alias("g"),
-        F.col("id").cast("double").alias("v"),
-    )
-    got = ordered_positions(df, ["g"], ["v"], position="pos")
-    w = Window.partitionBy("g").orderBy("v")
-    _same(got, df.select("g", "v", F.row_number().over(w).cast("bigint").alias("pos")))
-
-
-def test_mixed_routing_equals_window_layout(spark, sf001):
-    # Photos above 15 boxes take the split path, the rest stay on windows; the union must match.
-    raw = RawTables.from_folder(spark, sf001)
-    mixed = dataclasses.replace(DEFAULT_CONFIG, large_photo_boxes=15, scan_rows_per_task=5_000)
-    parsed = shelf.parsed_boxes(raw["inferences"])
-    large = shelf.large_photos(parsed, mixed)
-    assert 0 < len(large) < parsed.select("recognition_id").distinct().count()
-    _same(
-        shelf.shelf_layout(raw["inferences"], raw["recognitions"], mixed),
-        shelf.shelf_layout(raw["inferences"], raw["recognitions"]),
-    )
-    _same(shelf.cluster_rows_by_gap(raw["inferences"], mixed), shelf.cluster_rows_by_gap(raw["inferences"]))
-
-
 @pytest.mark.parametrize("seed", [3, 4])
 def test_bin_clusters_match_gap_clustering_on_random_values(spark, seed):
     import random
