@@ -9,7 +9,7 @@ from shelfsight.llm.texts import stored
 from shelfsight.operators.graph import connected_components
 from shelfsight.session import materialize
 
-BANDS, BAND_ROWS = 6, 2
+VALUES, BANDS = 12, 10
 BROADCAST_LINES = 1_000_000
 
 
@@ -19,9 +19,12 @@ def character_shingles(line: Column) -> Column:
 
 
 def _bands(shingles: Column) -> Column:
-    """Hashes of groups of MinHash values; each value is the shingle whose hash differs least, bitwise, from a constant."""
-    least = [F.array_min(F.transform(shingles, lambda h: h.bitwiseXOR(F.xxhash64(F.lit(i))))) for i in range(BANDS * BAND_ROWS)]
-    return F.array(*(F.hash(F.lit(b), *least[b * BAND_ROWS : (b + 1) * BAND_ROWS]) for b in range(BANDS)))
+    """Hashes of groups of three MinHash values; each value is the shingle whose hash differs least, bitwise, from a constant.
+
+    The groups overlap, which finds more pairs for the same number of values.
+    """
+    least = [F.array_min(F.transform(shingles, lambda h: h.bitwiseXOR(F.xxhash64(F.lit(i))))) for i in range(VALUES)]
+    return F.array(*(F.hash(F.lit(b), least[b], least[(b + 1) % VALUES], least[(b + 4) % VALUES]) for b in range(BANDS)))
 
 
 def _bounded(df: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.75, id_column: st
     NULL texts.  Rows that repeat both id and text count as one document and are cut alike.
 
     Equal lines are reduced to one before anything else.  Lines that share a band meet the first of
-    them, which finds pairs at the least similarity in 99 of 100 cases and closer ones nearly always;
+    them, which finds 97 of 100 pairs at a similarity of 0.75 and 99.9 at 0.9;
     the similarity of each such pair is then computed in full.
     """
     document = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
