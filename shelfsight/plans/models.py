@@ -5,8 +5,7 @@
   differs from the automatic one), applied to automatic answers with no dated
   rep answer yet.
 * Duration model: expected visit minutes from rep, store, local time of day,
-  weekday and the number of questions planned for the visit, for route
-  scheduling.
+  weekday and the questions usual in the store so far, for route scheduling.
 
 Both hold out the most recent visits (by time) to measure error, and both
 fit with distributed MLlib estimators; no data is collected to the driver
@@ -23,13 +22,14 @@ from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfsight.config import DEFAULT_CONFIG, AuditConfig
 from shelfsight.functions.text import is_numeric_text, normalized_text, trim_white_space
 from shelfsight.plans.answers import KEYS, AnswerInputs
 from shelfsight.plans.visits import one_row_per_visit
+from shelfsight.session import materialize
 from shelfsight.sources.raw import RawTables
 
 # Share of labelled rows, oldest first, used for training; the rest is held out.
@@ -47,11 +47,12 @@ def _weekday(ts: F.Column) -> F.Column:
 
 
 def _time_split(df: DataFrame, time_col: str, share: float = TRAIN_SHARE) -> tuple[DataFrame, DataFrame]:
+    """Older rows and newer ones; rows without a time count as older."""
     cut = df.agg(F.percentile_approx(F.unix_seconds(F.col(time_col)), share, 10_000).alias("c")).first()["c"]
     if cut is None:
         return df, df.limit(0)
-    seconds = F.unix_seconds(F.col(time_col))
-    return df.where(seconds <= cut), df.where(seconds > cut)
+    newer = F.coalesce(F.unix_seconds(F.col(time_col)) > cut, F.lit(False))
+    return df.where(~newer), df.where(newer)
 
 
 @dataclass
@@ -131,7 +132,7 @@ def score_corrections(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 
 def auto_answer_override_model(inputs: AnswerInputs) -> DataFrame:
-    examples = correction_examples(inputs.auto, inputs.user).persist()
+    examples = materialize(correction_examples(inputs.auto, inputs.user))
     fitted = fit_correction_model(examples)
     return score_corrections(fitted.model, examples)
 
@@ -141,35 +142,54 @@ def auto_answer_override_model(inputs: AnswerInputs) -> DataFrame:
 def duration_examples(
     visits_curated: DataFrame, auto: DataFrame, user: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """One row per curated visit with duration features; ``label`` is set for plausible durations."""
-    planned = (
+    """One row per curated visit with duration features; ``label`` is set for plausible durations.
+
+    The features are known before the visit starts: the questions to plan for are those answered per
+    visit to the same store on all earlier days.  A store without earlier days is marked as new.
+    """
+    visits = one_row_per_visit(visits_curated).withColumn("_day", F.floor(F.unix_seconds("created_at_ts") / F.lit(86400)))
+    answered = (
         auto.select(*KEYS).unionByName(user.select(*KEYS)).distinct()
-        .groupBy("visit_id").agg(F.count(F.lit(1)).cast("double").alias("planned_questions"))
+        .groupBy("visit_id").agg(F.count(F.lit(1)).alias("_questions"))
+    )
+    # One row per store and day, so the window stays small for the busiest store.
+    days = visits.select("visit_id", "store_id", "_day").join(answered, "visit_id", "left").groupBy("store_id", "_day").agg(
+        F.sum(F.coalesce("_questions", F.lit(0))).alias("_questions"), F.count(F.lit(1)).alias("_visits")
+    )
+    earlier = Window.partitionBy("store_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    planned = days.select(
+        "store_id", "_day", (F.sum("_questions").over(earlier) / F.sum("_visits").over(earlier)).alias("planned_questions")
     )
     d = F.col("duration_min")
     return (
-        one_row_per_visit(visits_curated)
-        .join(planned, "visit_id", "left")
+        visits.join(planned, ["store_id", "_day"], "left")
         .select(
             "visit_id", "user_id", "store_id", "created_at_ts", "duration_min",
             F.col("user_id").cast("string").alias("rep_key"),
             F.col("store_id").cast("string").alias("store_key"),
-            _hour(F.col("created_at_ts")).alias("hour"),
+            _hour(F.col("created_at_ts")).cast("string").alias("hour"),
             _weekday(F.col("created_at_ts")).cast("string").alias("weekday"),
+            F.col("planned_questions").isNull().cast("string").alias("new_store"),
             F.coalesce(F.col("planned_questions"), F.lit(0.0)).alias("planned_questions"),
             F.when((d >= 0) & (d <= F.lit(cfg.max_visit_minutes)), d).alias("label"),
         )
     )
 
 
-def _duration_pipeline() -> Pipeline:
-    # Reps, stores and weekdays are hashed one-hot features: reps and stores are
-    # many and keep arriving, and hashing builds no dictionary on the driver.
-    cats = FeatureHasher(inputCols=["rep_key", "store_key", "weekday"], outputCol="cats_v", numFeatures=HASHED_FEATURES)
-    assembler = VectorAssembler(inputCols=["cats_v", "hour", "planned_questions"], outputCol="features")
+# A rep's or store's own effect counts for half once it has this many visits.
+PRIOR_VISITS = 50
+
+
+def _duration_pipeline(penalty: float) -> Pipeline:
+    # Reps, stores, hours and weekdays are hashed one-hot features: reps and stores
+    # are many and keep arriving, and hashing builds no dictionary on the driver.
+    cats = FeatureHasher(
+        inputCols=["rep_key", "store_key", "hour", "weekday", "new_store"], outputCol="cats_v", numFeatures=HASHED_FEATURES
+    )
+    assembler = VectorAssembler(inputCols=["cats_v", "planned_questions"], outputCol="features")
     # Penalise raw coefficients, so rarely seen reps and stores shrink towards the mean.
     lr = LinearRegression(
-        featuresCol="features", labelCol="label", regParam=10.0, elasticNetParam=0.0, standardization=False, maxIter=50
+        featuresCol="features", labelCol="label", regParam=penalty, elasticNetParam=0.0, standardization=False, maxIter=50
     )
     return Pipeline(stages=[cats, assembler, lr])
 
@@ -178,11 +198,12 @@ def fit_duration_model(examples: DataFrame) -> FittedModel:
     """Fit on the older visits; report held-out RMSE against predicting the training mean."""
     labelled = examples.where(F.col("label").isNotNull())
     train, test = _time_split(labelled, "created_at_ts")
-    model = _duration_pipeline().fit(train)
+    known = train.agg(F.count("label").alias("visits"), F.avg("label").alias("mean"), F.stddev("label").alias("spread")).first()
+    # The regression averages over rows and divides its penalty by the label's spread.
+    model = _duration_pipeline(PRIOR_VISITS * (known["spread"] or 1.0) / max(known["visits"], 1)).fit(train)
     evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
     holdout = evaluator.evaluate(model.transform(test))
-    mean = train.agg(F.avg("label")).first()[0] or 0.0
-    baseline = evaluator.evaluate(test.withColumn("prediction", F.lit(float(mean))))
+    baseline = evaluator.evaluate(test.withColumn("prediction", F.lit(float(known["mean"] or 0.0))))
     return FittedModel(model, holdout, baseline, "rmse")
 
 
@@ -193,7 +214,7 @@ def predict_durations(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 
 def visit_duration_model(inputs: AnswerInputs) -> DataFrame:
-    examples = duration_examples(inputs.visits, inputs.auto, inputs.user).persist()
+    examples = materialize(duration_examples(inputs.visits, inputs.auto, inputs.user))
     fitted = fit_duration_model(examples)
     return predict_durations(fitted.model, examples)
 

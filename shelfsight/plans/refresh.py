@@ -110,6 +110,10 @@ def main(argv: list[str] | None = None) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--source-root", help="folder holding <table>.parquet for every raw table")
     source.add_argument("--source-namespace", help="catalog namespace holding the raw tables")
+    parser.add_argument(
+        "--table-namespace", action="append", default=[], metavar="TABLE=NAMESPACE",
+        help="with --source-namespace: another namespace for one raw table; may be repeated",
+    )
     parser.add_argument("--catalog", default=None, help="catalog of the curated tables")
     parser.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="namespace of the curated tables")
     args = parser.parse_args(argv)
@@ -117,7 +121,7 @@ def main(argv: list[str] | None = None) -> None:
     raw = (
         RawTables.from_folder(spark, args.source_root)
         if args.source_root
-        else RawTables.from_catalog(spark, args.source_namespace)
+        else RawTables.from_catalog(spark, args.source_namespace, dict(t.split("=", 1) for t in args.table_namespace))
     )
     written = refresh_all(raw, args.namespace, args.catalog)
     for row in table_row_counts(spark, written).collect():

@@ -68,6 +68,8 @@ class RawTables:
     spark: SparkSession
     root: str | None = None
     namespace: str | None = None
+    # Namespaces of the tables that live elsewhere than the rest.
+    elsewhere: dict[str, str] = field(default_factory=dict)
     # True when the tables were handed over as DataFrames and there is nothing to read.
     frames_only: bool = False
     _cache: dict[str, DataFrame] = field(default_factory=dict)
@@ -77,8 +79,9 @@ class RawTables:
         return cls(spark, root=root)
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, namespace: str) -> "RawTables":
-        return cls(spark, namespace=namespace)
+    def from_catalog(cls, spark: SparkSession, namespace: str, elsewhere: dict[str, str] | None = None) -> "RawTables":
+        """Tables of ``namespace``; ``elsewhere`` maps the names of other tables to their own namespaces."""
+        return cls(spark, namespace=namespace, elsewhere=elsewhere or {})
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "RawTables":
@@ -92,7 +95,7 @@ class RawTables:
             if self.frames_only:
                 raise KeyError(f"raw table {name!r} was not given")
             self._cache[name] = scan_raw_table(
-                self.spark, name, root=self.root, namespace=self.namespace
+                self.spark, name, root=self.root, namespace=self.elsewhere.get(name, self.namespace)
             )
         return self._cache[name]
 

@@ -52,3 +52,32 @@ def test_correction_model_learns_a_planted_signal(spark):
     fitted = models.fit_correction_model(models.correction_examples(auto, user))
     assert fitted.holdout_metric < 0.5 * fitted.baseline_metric
     assert not math.isnan(fitted.holdout_metric)
+
+
+def test_duration_model_learns_a_planted_signal(spark):
+    # Made-up visits: one store takes an hour, the other ten minutes; no questions are answered.
+    base = dt.datetime(2026, 1, 5, 12)
+    rows = [(i, i % 7, i % 2, base + dt.timedelta(hours=i), 60.0 if i % 2 else 10.0) for i in range(600)]
+    visits = spark.createDataFrame(rows, "visit_id bigint, user_id bigint, store_id bigint, created_at_ts timestamp, duration_min double")
+    answers = spark.createDataFrame([], "visit_id bigint, question_id bigint")
+    fitted = models.fit_duration_model(models.duration_examples(visits, answers, answers))
+    assert fitted.holdout_metric < 0.5 * fitted.baseline_metric
+
+
+def test_planned_questions_come_from_earlier_days(spark):
+    day = lambda n: dt.datetime(2026, 1, 5 + n, 12)
+    visits = spark.createDataFrame(
+        [(1, 1, 7, day(0), 5.0), (2, 1, 7, day(0), 5.0), (3, 1, 7, day(1), 5.0), (4, 1, None, None, None)],
+        "visit_id bigint, user_id bigint, store_id bigint, created_at_ts timestamp, duration_min double",
+    )
+    answers = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (3, 1)], "visit_id bigint, question_id bigint")
+    rows = models.duration_examples(visits, answers, answers).collect()
+    assert {r.visit_id: (r.planned_questions, r.new_store) for r in rows} == {
+        1: (0.0, "true"), 2: (0.0, "true"), 3: (1.5, "false"), 4: (0.0, "true")
+    }
+
+
+def test_answers_without_a_time_are_trained_on(spark):
+    rows = [(i, base) for i, base in enumerate([None, dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)])]
+    older, newer = models._time_split(spark.createDataFrame(rows, "i int, at timestamp"), "at", 0.5)
+    assert [sorted(r.i for r in part.collect()) for part in (older, newer)] == [[0, 1], [2]]

@@ -117,3 +117,13 @@ def test_a_table_replaces_files_its_catalog_does_not_know(spark):
     for _ in range(2):
         overwrite_table(second, "leftover_test.things")
         assert sorted(map(tuple, spark.table("leftover_test.things").collect())) == [(0, "new"), (1, "new"), (2, "new")]
+
+
+def test_raw_tables_from_two_namespaces(spark, odd):
+    folder = RawTables.from_folder(spark, odd)
+    for table, namespace in (("visits", "raw_app"), ("inferences", "raw_vision")):
+        overwrite_table(folder[table], f"{namespace}.{table}")
+    raw = RawTables.from_catalog(spark, "raw_app", {"inferences": "raw_vision"})
+    assert raw["visits"].count() == folder["visits"].count()
+    assert raw["inferences"].count() == folder["inferences"].count()
+    assert not raw.has("stores")
