@@ -10,6 +10,8 @@ from shelfsight.operators.graph import connected_components
 from shelfsight.session import materialize
 
 VALUES, BANDS = 12, 10
+#: Similar lines must share so many of their rarest shingles, or as many as similar lines of their size have in common.
+SHARED = 4
 BROADCAST_LINES = 1_000_000
 
 
@@ -31,6 +33,35 @@ def _bounded(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_LINES else df
 
 
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``(a, b)`` of line keys whose shingle sets are similar in fact."""
+    side = lambda name: texts.select(F.col("key").alias(name), F.col("line").alias(f"line_{name}"))
+    sets = F.struct(*(F.array_distinct(character_shingles(F.col(f"line_{name}"))).alias(name) for name in "ab"))
+    # An array of one element binds the two sets, so that each is computed once.
+    alike = F.exists(F.array(sets), lambda s: F.size(F.array_intersect(s.a, s.b)) * (1 + similarity) >= similarity * (F.size(s.a) + F.size(s.b)))
+    return materialize(pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b"))
+
+
+def _crossing(open_: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of the lines ``(key, component)`` from different components that can be similar still.
+
+    With shingles in order of rarity, similar lines share some of the first ones: those that remain
+    are too few to hold all they have in common.
+    """
+    by_shingle, by_line = Window.partitionBy("shingle"), Window.partitionBy("key")
+    uses = open_.join(texts, "key").select("key", "component", F.explode(F.array_distinct(character_shingles(F.col("line")))).alias("shingle"))
+    uses = uses.withColumn("users", F.count("*").over(by_shingle)).withColumn("apart", F.min("component").over(by_shingle) != F.max("component").over(by_shingle))
+    common = F.ceil(F.col("size") * similarity - 1e-9)
+    ranked = uses.withColumn("size", F.count("*").over(by_line)).withColumn("rarity", F.row_number().over(by_line.orderBy("users", "shingle"))).withColumn("shared", F.least(F.lit(SHARED), common))
+    rare = materialize(ranked.where((F.col("rarity") <= F.col("size") - common + F.col("shared")) & F.col("apart")).select("shingle", "component", "key", "size", "shared"))
+    # Components meet first, then their lines: a large component alone makes no pairs.
+    side = lambda name: rare.select("shingle", F.col("component").alias(f"of_{name}"), F.col("key").alias(name), F.col("size").alias(f"size_{name}"), F.col("shared").alias(f"shared_{name}"))
+    met = side("a").select("shingle", "of_a").distinct().join(side("b").select("shingle", "of_b").distinct(), "shingle").where(F.col("of_a") < F.col("of_b"))
+    near = (F.col("size_a") >= F.col("size_b") * similarity - 1e-9) & (F.col("size_b") >= F.col("size_a") * similarity - 1e-9)
+    both = met.join(side("a"), ["shingle", "of_a"]).join(side("b"), ["shingle", "of_b"]).where(near)
+    return both.groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.least("shared_a", "shared_b")).alias("needed")).where(F.col("n") >= F.col("needed")).select("a", "b")
+
+
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents with all their columns, without lines that an earlier line equals or resembles.
 
@@ -39,9 +70,11 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.75, id_column: st
     stays.  Documents stay too, with an empty text if no line is left.  Blank lines stay, and so do
     NULL texts.  Rows that repeat both id and text count as one document and are cut alike.
 
-    Equal lines are reduced to one before anything else.  Lines that share a band meet the first of
-    them, which finds 97 of 100 pairs at a similarity of 0.75 and 99.9 at 0.9;
-    the similarity of each such pair is then computed in full.
+    Equal lines are reduced to one before anything else.  Lines that share a band first meet one of
+    them, which settles large groups of near copies with one pair for each line.  Lines of a band that are
+    in different groups still are then compared with each other, where they share rare shingles.  The
+    similarity of each pair is computed in full.  Of pairs at a similarity of 0.75, 97 of 100 share a
+    band, and 99.9 at 0.9.
     """
     document = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
     lines = docs.select(document.alias("document"), F.posexplode(F.split(text_column, "\n")).alias("place", "line")).where(F.trim("line") != "")
@@ -52,16 +85,19 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.75, id_column: st
         .select("key", "at", _bands(F.col("shingles")).alias("bands"))
         .groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("times"), F.any_value("bands").alias("bands"))
     )
-    lead = F.min("key").over(Window.partitionBy("band"))
-    pairs = materialize(distinct.select("key", F.explode("bands").alias("band")).withColumn("lead", lead).where(F.col("lead") != F.col("key")).select("lead", "key").distinct())
-    wanted = pairs.select("key").union(pairs.select("lead")).distinct()
-    shingles = lines.join(_bounded(wanted), "key", "left_semi").groupBy("key").agg(F.any_value("line").alias("line")).select("key", F.array_distinct(character_shingles(F.col("line"))).alias("shingles"))
-    shingles = materialize(shingles)
-    both = pairs.join(shingles, "key").join(shingles.select(F.col("key").alias("lead"), F.col("shingles").alias("others")), "lead")
-    common = F.size(F.array_intersect("shingles", "others"))
-    links = both.where(common >= similarity * (F.size("shingles") + F.size("others") - common)).select("key", "lead")
-
-    groups = connected_components(links, src="key", dst="lead", node="key")
+    by_band = Window.partitionBy("band")
+    met = materialize(distinct.select("key", F.explode("bands").alias("band")).withColumn("lead", F.min("key").over(by_band)).where(F.col("lead") != F.col("key")).distinct())
+    wanted = met.select("key").union(met.select("lead")).distinct()
+    texts = materialize(lines.join(_bounded(wanted), "key", "left_semi").groupBy("key").agg(F.any_value("line").alias("line")))
+    links = _similar(met.select(F.col("lead").alias("a"), F.col("key").alias("b")).distinct(), texts, similarity)
+
+    groups = connected_components(links, src="a", dst="b", node="key")
+    grouped = met.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    apart = F.min("component").over(by_band) != F.max("component").over(by_band)
+    open_ = materialize(grouped.withColumn("apart", apart).where("apart").select("key", "component").distinct())
+    links = links.union(_similar(_crossing(open_, texts, similarity), texts, similarity))
+
+    groups = connected_components(links, src="a", dst="b", node="key")
     repeated = distinct.join(groups, "key", "left").where((F.col("times") > 1) | F.col("component").isNotNull()).select("key", "first", F.coalesce("component", "key").alias("component"))
     kept = repeated.groupBy("component").agg(F.min("first").alias("kept"))
     repeated = materialize(repeated.join(kept, "component").select("key", "kept"))

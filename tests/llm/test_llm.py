@@ -113,6 +113,16 @@ def test_repeated_lines_go(spark, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_similar_lines_meet_among_unlike_ones(spark):
+    # Made-up lines: all share a passage, which alone makes none similar; each has one near copy.
+    rng = np.random.default_rng(5)
+    passage = " ".join(rng.choice(WORDS, 60))
+    own = [" ".join(rng.choice(WORDS, 24)) for _ in range(40)]
+    rows = [(i, f"{passage} {own[i % 40]}{' again' * (i // 40)}") for i in range(80)]
+    kept = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in kept.collect() if r.text} == set(range(40))
+
+
 def test_packing_keeps_all_tokens_in_few_sequences(docs, empty):
     import tokenizers
 
