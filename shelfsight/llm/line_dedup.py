@@ -5,28 +5,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfsight.llm.texts import stored
 from shelfsight.operators.graph import connected_components
 from shelfsight.session import materialize
 
 VALUES, BANDS = 12, 10
+#: Bytes of a shingle: nine characters of four bytes.
+WIDTH = 36
 #: Similar lines must share so many of their rarest shingles, or as many as similar lines of their size have in common.
 SHARED = 4
 BROADCAST_LINES = 1_000_000
 
 
+def _characters(line: Column) -> Column:
+    """The line in lower case, without white space around it, with four bytes for each character: any position is found at once."""
+    return F.encode(F.lower(F.btrim(line, F.lit(" \t\r"))), "UTF-32")
+
+
+def _positions(characters: Column) -> Column:
+    """Where shingles start, in bytes from 1: at each character with eight more after it, or once in a shorter line."""
+    return F.sequence(F.lit(1), F.greatest(F.octet_length(characters) - (WIDTH - 1), F.lit(1)), F.lit(4))
+
+
 def character_shingles(line: Column) -> Column:
-    """Hashes of the nine characters from the start of each word on, in lower case."""
-    return F.transform(F.regexp_extract_all(F.lower(line), F.lit(r"(?<!\S)(?=(\S.{0,8}))"), F.lit(1)), lambda s: F.xxhash64(s))
+    """Hashes of the nine characters from each position on, in lower case; a shorter line is one shingle."""
+    # An array of one element binds the characters, so that they are made once and not for each position.
+    return F.flatten(F.transform(F.array(_characters(line)), lambda c: F.transform(_positions(c), lambda at: F.xxhash64(F.substring(c, at, F.lit(WIDTH))))))
 
 
-def _bands(shingles: Column) -> Column:
-    """Hashes of groups of three MinHash values; each value is the shingle whose hash differs least, bitwise, from a constant.
+def _banded(lines: DataFrame) -> DataFrame:
+    """``(key, band)`` of all distinct lines: hashes of groups of three MinHash values.
 
-    The groups overlap, which finds more pairs for the same number of values.
+    Each value is the shingle hash that differs least, bitwise, from a constant.  The groups overlap,
+    which finds more pairs for the same number of values.
     """
-    least = [F.array_min(F.transform(shingles, lambda h: h.bitwiseXOR(F.xxhash64(F.lit(i))))) for i in range(VALUES)]
-    return F.array(*(F.hash(F.lit(b), least[b], least[(b + 1) % VALUES], least[(b + 4) % VALUES]) for b in range(BANDS)))
+    shingles = lines.select("key", _characters(F.col("line")).alias("characters")).select("key", "characters", F.explode(_positions(F.col("characters"))).alias("at"))
+    shingles = shingles.select("key", F.hash(F.substring("characters", F.col("at"), F.lit(WIDTH))).alias("shingle"))
+    least = shingles.groupBy("key").agg(*(F.min(F.col("shingle").bitwiseXOR(F.hash(F.lit(i)))).alias(f"v{i}") for i in range(VALUES)))
+    # 40 bits keep unlike groups apart and take less room than 64.
+    bands = F.array(*(F.shiftrightunsigned(F.xxhash64(F.lit(b), f"v{b}", f"v{(b + 1) % VALUES}", f"v{(b + 4) % VALUES}"), 24) for b in range(BANDS)))
+    return least.select("key", F.explode(bands).alias("band"))
 
 
 def _bounded(df: DataFrame) -> DataFrame:
@@ -80,13 +97,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.75, id_column: st
     lines = docs.select(document.alias("document"), F.posexplode(F.split(text_column, "\n")).alias("place", "line")).where(F.trim("line") != "")
     lines = lines.withColumn("key", F.xxhash64("line"))
 
-    distinct = stored(
-        lines.select("key", F.struct("document", "place").alias("at"), character_shingles(F.col("line")).alias("shingles"))
-        .select("key", "at", _bands(F.col("shingles")).alias("bands"))
-        .groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("times"), F.any_value("bands").alias("bands"))
-    )
     by_band = Window.partitionBy("band")
-    met = materialize(distinct.select("key", F.explode("bands").alias("band")).withColumn("lead", F.min("key").over(by_band)).where(F.col("lead") != F.col("key")).distinct())
+    met = materialize(_banded(lines).withColumn("lead", F.min("key").over(by_band)).where(F.col("lead") != F.col("key")).distinct())
     wanted = met.select("key").union(met.select("lead")).distinct()
     texts = materialize(lines.join(_bounded(wanted), "key", "left_semi").groupBy("key").agg(F.any_value("line").alias("line")))
     links = _similar(met.select(F.col("lead").alias("a"), F.col("key").alias("b")).distinct(), texts, similarity)
@@ -98,7 +110,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.75, id_column: st
     links = links.union(_similar(_crossing(open_, texts, similarity), texts, similarity))
 
     groups = connected_components(links, src="a", dst="b", node="key")
-    repeated = distinct.join(groups, "key", "left").where((F.col("times") > 1) | F.col("component").isNotNull()).select("key", "first", F.coalesce("component", "key").alias("component"))
+    firsts = lines.groupBy("key").agg(F.min(F.struct("document", "place")).alias("first"), F.count("*").alias("times"))
+    repeated = firsts.join(groups, "key", "left").where((F.col("times") > 1) | F.col("component").isNotNull()).select("key", "first", F.coalesce("component", "key").alias("component"))
     kept = repeated.groupBy("component").agg(F.min("first").alias("kept"))
     repeated = materialize(repeated.join(kept, "component").select("key", "kept"))
     dropped = lines.join(_bounded(repeated), "key").where(F.struct("document", "place") != F.col("kept")).groupBy("document").agg(F.collect_set("place").alias("places"))

@@ -123,6 +123,15 @@ def test_similar_lines_meet_among_unlike_ones(spark):
     assert {r.doc_id for r in kept.collect() if r.text} == set(range(40))
 
 
+def test_lines_are_read_to_their_end(spark):
+    # Made-up lines, without spaces or different only at the end of a long word.
+    lines = ["see https://example.org/page/1", "see https://example.org/page/2-with-another-title", "今日は天気がいいので公園へ散歩に行きました。", "今日は天気がいいので家で本を読んで過ごす。", "Andththwhwh.", "Andththwhes.", "x" * 9 + "0123456789", "x" * 9 + "9876543210"]
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).collect()
+    assert rows[0].text.split("\n") == lines
+    sets = spark.createDataFrame([("Añ😀" + "b" * 8,), ("short",), ("see https://example.org/page/1",), ("see https://example.org/page/2",)], "line string").select(line_dedup.character_shingles(F.col("line"))).collect()
+    assert [len(set(s)) for (s,) in sets] == [3, 1, 22, 22] and len(set(sets[2][0]) & set(sets[3][0])) == 21
+
+
 def test_packing_keeps_all_tokens_in_few_sequences(docs, empty):
     import tokenizers
 
