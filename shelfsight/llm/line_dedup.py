@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfsight.operators.graph import connected_components
 from shelfsight.session import materialize
 
-VALUES, BANDS = 12, 10
+VALUES, BANDS = 18, 18
 #: Bytes of a shingle: nine characters of four bytes.
 WIDTH = 36
 #: Similar lines must share so many of their rarest shingles, or as many as similar lines of their size have in common.
@@ -66,10 +66,14 @@ def _crossing(open_: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     are too few to hold all they have in common.
     """
     by_shingle, by_line = Window.partitionBy("shingle"), Window.partitionBy("key")
-    uses = open_.join(texts, "key").select("key", "component", F.explode(F.array_distinct(character_shingles(F.col("line")))).alias("shingle"))
+    sets = open_.join(texts, "key").select("key", "component", F.array_distinct(character_shingles(F.col("line"))).alias("shingles"))
+    uses = sets.select("key", "component", F.size("shingles").alias("size"), "shingles").select("key", "component", "size", F.explode("shingles").alias("shingle"))
     uses = uses.withColumn("users", F.count("*").over(by_shingle)).withColumn("apart", F.min("component").over(by_shingle) != F.max("component").over(by_shingle))
+    # A line's shingles that no other line holds come first in any case; they are only counted.
+    shared = uses.where(F.col("users") > 1)
+    rarity = F.col("size") - F.count("*").over(by_line) + F.row_number().over(by_line.orderBy("users", "shingle"))
     common = F.ceil(F.col("size") * similarity - 1e-9)
-    ranked = uses.withColumn("size", F.count("*").over(by_line)).withColumn("rarity", F.row_number().over(by_line.orderBy("users", "shingle"))).withColumn("shared", F.least(F.lit(SHARED), common))
+    ranked = shared.withColumn("rarity", rarity).withColumn("shared", F.least(F.lit(SHARED), common))
     rare = materialize(ranked.where((F.col("rarity") <= F.col("size") - common + F.col("shared")) & F.col("apart")).select("shingle", "component", "key", "size", "shared"))
     # Components meet first, then their lines: a large component alone makes no pairs.
     side = lambda name: rare.select("shingle", F.col("component").alias(f"of_{name}"), F.col("key").alias(name), F.col("size").alias(f"size_{name}"), F.col("shared").alias(f"shared_{name}"))
@@ -90,8 +94,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.75, id_column: st
     Equal lines are reduced to one before anything else.  Lines that share a band first meet one of
     them, which settles large groups of near copies with one pair for each line.  Lines of a band that are
     in different groups still are then compared with each other, where they share rare shingles.  The
-    similarity of each pair is computed in full.  Of pairs at a similarity of 0.75, 97 of 100 share a
-    band, and 99.9 at 0.9.
+    similarity of each pair is computed in full.  Of pairs at a similarity of 0.75, 997 of 1000 share a
+    band.
     """
     document = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
     lines = docs.select(document.alias("document"), F.posexplode(F.split(text_column, "\n")).alias("place", "line")).where(F.trim("line") != "")

@@ -132,6 +132,15 @@ def test_lines_are_read_to_their_end(spark):
     assert [len(set(s)) for (s,) in sets] == [3, 1, 22, 22] and len(set(sets[2][0]) & set(sets[3][0])) == 21
 
 
+def test_hardly_any_pair_of_similar_lines_is_missed(spark):
+    # Made-up lines: each copy adds a third as many shingles, which leaves a similarity just above 0.75.
+    rng = np.random.default_rng(7)
+    letters = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 157)) for _ in range(2000)]
+    rows = [(2 * i + j, text[: 120 + 37 * j]) for i, text in enumerate(letters) for j in range(2)]
+    kept = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert 2000 <= kept.where("text != ''").count() <= 2014
+
+
 def test_packing_keeps_all_tokens_in_few_sequences(docs, empty):
     import tokenizers
 
