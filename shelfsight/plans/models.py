@@ -59,7 +59,7 @@ def _time_split(df: DataFrame, time_col: str, share: float = TRAIN_SHARE) -> tup
 class FittedModel:
     """A fitted pipeline with its held-out score and the score of a constant baseline."""
 
-    model: PipelineModel
+    model: PipelineModel | DurationModel
     holdout_metric: float
     baseline_metric: float
     metric: str
@@ -165,8 +165,6 @@ def duration_examples(
         visits.join(planned, ["store_id", "_day"], "left")
         .select(
             "visit_id", "user_id", "store_id", "created_at_ts", "duration_min",
-            F.col("user_id").cast("string").alias("rep_key"),
-            F.col("store_id").cast("string").alias("store_key"),
             _hour(F.col("created_at_ts")).cast("string").alias("hour"),
             _weekday(F.col("created_at_ts")).cast("string").alias("weekday"),
             F.col("planned_questions").isNull().cast("string").alias("new_store"),
@@ -176,18 +174,41 @@ def duration_examples(
     )
 
 
-# A rep's or store's own effect counts for half once it has this many visits.
+# A rep's, store's or hour's own effect counts for half once it has this many visits.
 PRIOR_VISITS = 50
 
 
+@dataclass
+class DurationModel:
+    """A fitted pipeline with what it needs to know of each store and rep: the visits trained on and their total minutes."""
+
+    known: dict[str, DataFrame]
+    mean: float
+    pipeline: PipelineModel | None = None
+
+    def with_effects(self, examples: DataFrame, trained_on: bool = False) -> DataFrame:
+        """Adds how much longer than the mean visits to the store and by the rep take, shrunk towards 0 where few are known.
+
+        A visit that was trained on is left out of its own store's and rep's figures.
+        """
+        own = F.lit(int(trained_on))
+        minutes = F.col("label") if trained_on else F.lit(0.0)
+        for key, known in self.known.items():
+            visits = F.col("_visits") - own
+            effect = (F.col("_minutes") - minutes - visits * F.lit(self.mean)) / (visits + PRIOR_VISITS)
+            examples = examples.join(known, key, "left").withColumn(f"{key}_effect", F.coalesce(effect, F.lit(0.0))).drop("_visits", "_minutes")
+        return examples
+
+    def transform(self, examples: DataFrame) -> DataFrame:
+        return self.pipeline.transform(self.with_effects(examples))
+
+
 def _duration_pipeline(penalty: float) -> Pipeline:
-    # Reps, stores, hours and weekdays are hashed one-hot features: reps and stores
-    # are many and keep arriving, and hashing builds no dictionary on the driver.
-    cats = FeatureHasher(
-        inputCols=["rep_key", "store_key", "hour", "weekday", "new_store"], outputCol="cats_v", numFeatures=HASHED_FEATURES
-    )
-    assembler = VectorAssembler(inputCols=["cats_v", "planned_questions"], outputCol="features")
-    # Penalise raw coefficients, so rarely seen reps and stores shrink towards the mean.
+    # Only the few hours and weekdays are hashed; stores and reps, which are many and
+    # keep arriving, each have a figure of their own.
+    cats = FeatureHasher(inputCols=["hour", "weekday", "new_store"], outputCol="cats_v", numFeatures=HASHED_FEATURES)
+    assembler = VectorAssembler(inputCols=["cats_v", "planned_questions", "store_id_effect", "user_id_effect"], outputCol="features")
+    # Penalise raw coefficients, so rarely seen hours shrink towards the mean.
     lr = LinearRegression(
         featuresCol="features", labelCol="label", regParam=penalty, elasticNetParam=0.0, standardization=False, maxIter=50
     )
@@ -199,15 +220,21 @@ def fit_duration_model(examples: DataFrame) -> FittedModel:
     labelled = examples.where(F.col("label").isNotNull())
     train, test = _time_split(labelled, "created_at_ts")
     known = train.agg(F.count("label").alias("visits"), F.avg("label").alias("mean"), F.stddev("label").alias("spread")).first()
+    totals = {
+        key: materialize(train.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("label").alias("_visits"), F.sum("label").alias("_minutes")))
+        for key in ("store_id", "user_id")
+    }
+    model = DurationModel(totals, float(known["mean"] or 0.0))
     # The regression averages over rows and divides its penalty by the label's spread.
-    model = _duration_pipeline(PRIOR_VISITS * (known["spread"] or 1.0) / max(known["visits"], 1)).fit(train)
+    pipeline = _duration_pipeline(PRIOR_VISITS * (known["spread"] or 1.0) / max(known["visits"], 1))
+    model.pipeline = pipeline.fit(model.with_effects(train, trained_on=True))
     evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
     holdout = evaluator.evaluate(model.transform(test))
-    baseline = evaluator.evaluate(test.withColumn("prediction", F.lit(float(known["mean"] or 0.0))))
+    baseline = evaluator.evaluate(test.withColumn("prediction", F.lit(model.mean)))
     return FittedModel(model, holdout, baseline, "rmse")
 
 
-def predict_durations(model: PipelineModel, examples: DataFrame) -> DataFrame:
+def predict_durations(model: DurationModel, examples: DataFrame) -> DataFrame:
     return model.transform(examples).select(
         "visit_id", "user_id", "store_id", "duration_min", F.col("prediction").alias("predicted_minutes")
     )

@@ -64,6 +64,19 @@ def test_duration_model_learns_a_planted_signal(spark):
     assert fitted.holdout_metric < 0.5 * fitted.baseline_metric
 
 
+def test_each_of_many_stores_has_its_own_duration(spark):
+    # Made-up visits: five to each of 20,000 stores, which take ten minutes or an hour by store.
+    store = F.col("id") % 20_000
+    visits = spark.range(100_000).select(
+        F.col("id").alias("visit_id"), (F.col("id") % 7).alias("user_id"), store.alias("store_id"),
+        F.timestamp_seconds(1_767_600_000 + F.col("id") * 60).alias("created_at_ts"),
+        F.when(F.xxhash64(store) % 2 == 0, 60.0).otherwise(10.0).alias("duration_min"),
+    )
+    answers = spark.createDataFrame([], "visit_id bigint, question_id bigint")
+    fitted = models.fit_duration_model(models.duration_examples(visits, answers, answers))
+    assert fitted.holdout_metric < 0.5 * fitted.baseline_metric
+
+
 def test_planned_questions_come_from_earlier_days(spark):
     day = lambda n: dt.datetime(2026, 1, 5 + n, 12)
     visits = spark.createDataFrame(
