@@ -183,9 +183,8 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, text_column:
     holds; the frequent pairs are marked in a bitmap of fixed size, whose errors never drop a phrase.
     """
     chunks = stored(chunk_dictionary(docs, text_column, lang_column))
-    short = stored(phrase_counts(chunks, (1, 2)))
-    words = short.where("words = 1").groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = short.where(F.col("n") >= least)
+    words = chunks.groupBy("lang").agg(F.sum(F.col("own") * F.col("times")).alias("total"))
+    frequent = stored(phrase_counts(chunks, (1, 2)).where(F.col("n") >= least))
     marks = _marks_of(frequent.where("words = 2"))
     long = phrase_counts(chunks, tuple(range(3, LONGEST + 1)), marks).where(F.col("n") >= least)
     known = stored(frequent.unionByName(long))
