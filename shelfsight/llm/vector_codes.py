@@ -35,7 +35,7 @@ class GridCells:
     def __init__(self, codebook: np.ndarray):
         self.codebook = codebook
         # A cell is as wide as entries lie apart on average along a side, as a power of two.
-        spread = (codebook.max(0) - codebook.min(0)).max(initial=0) / max(len(codebook), 1) ** (1 / max(codebook.shape[1], 1))
+        spread = np.ptp(codebook, 0).max() / len(codebook) ** (1 / codebook.shape[1]) if len(codebook) else 0
         self.shift = max(int(spread).bit_length() - 1, 0)
         self.numbers: dict[bytes, int] = {}
         self.candidates = np.zeros((0, 1), np.int64)
