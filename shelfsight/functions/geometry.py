@@ -12,13 +12,17 @@ BOX_SCHEMA = T.StructType([T.StructField(name, T.DoubleType(), True) for name in
 
 
 def parse_box(text: Column) -> Column:
-    """Struct of the six box fields parsed from JSON text.
+    """Struct of the six box fields parsed from JSON text; NULL unless the text is one JSON object.
 
     A field is NULL when its key is missing or its value is not a JSON number
-    (a quoted number included); every field is NULL for NULL or non-object text.
+    (a quoted number included).  Other keys, nested ones too, do not matter.
     """
     strict = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
-    return F.from_json(F.when(text.rlike(r"^\s*\{[^{}]*\}\s*$"), text), BOX_SCHEMA, strict)
+    # Spark's parser stops after the first value; as the only item of an array the text must be whole.
+    closed = F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), F.concat(F.lit("["), text, F.lit("]")))
+    items = F.from_json(closed, T.ArrayType(BOX_SCHEMA), strict)
+    # An array of one element binds the items, so that the text is parsed once.
+    return F.get(F.transform(F.array(items), lambda i: F.when(F.size(i) == 1, F.get(i, 0))), 0)
 
 
 def box_center(low: Column, high: Column) -> Column:

@@ -24,7 +24,7 @@ CASES = [
     (quality.build_validate_raw_inputs, quality.VALIDATE_RAW_INPUTS_SQL),
     (quality.build_duplicate_key_report, quality.DUPLICATE_KEY_REPORT_SQL),
     (quality.build_orphan_reference_report, quality.ORPHAN_REFERENCE_REPORT_SQL),
-    (quality.build_quarantine_bad_boxes, quality.QUARANTINE_BAD_BOXES_SQL),
+    (quality.quarantined_boxes, quality.QUARANTINE_BAD_BOXES_SQL),
     (graphs.build_image_duplicate_groups, graphs.IMAGE_DUPLICATE_GROUPS_SQL),
     (graphs.build_rep_store_territories, graphs.REP_STORE_TERRITORIES_SQL),
 ]
@@ -174,12 +174,18 @@ def test_quarantine_reasons(spark):
         (7, 1, '{"height":3,"width":2,"x_max":3,"x_min":1,"y_max":4,"y_min":1}'),
         (8, 1, '{"height":3,"width":2,"x_max":3,"x_min":1,"y_min":1}'),
         (9, 1, ""),
+        (10, 1, '{"height":3,"width":2,"x_max":3,"x_min":1,"y_max":4,"y_min":1,"meta":{"v":1},"label":"a}b"}'),
+        (11, 1, '{"height":3,"width":2,"x_max":3,"x_min":1,"y_max":4,"y_min":1} trailing'),
+        (12, 1, '{"height":3,"width":2,"x_max":3,"x_min":1,"y_max":4,"y_min":1} {}'),
+        (13, 1, "{'height':3}"),
+        (14, 1, "{}"),
     ]
     df = spark.createDataFrame(rows, "inference_id bigint, recognition_id bigint, bounding_box string")
     df = df.withColumn("library_object_id", F.lit(1).cast("bigint")).withColumn("score", F.lit(0.5))
     got = {r.inference_id: r.reason for r in quality.quarantine_bad_boxes(df).collect()}
     assert got == {1: "null_box", 2: "not_object", 3: "not_object", 4: "not_object", 5: "missing_field",
-                   6: "bad_geometry", 8: "missing_field", 9: "not_object"}
+                   6: "bad_geometry", 8: "missing_field", 9: "not_object", 11: "not_object", 12: "not_object",
+                   13: "not_object", 14: "missing_field"}
 
 
 def test_quarantine_writes_clean_and_quarantined_tables(spark, odd):
