@@ -44,6 +44,8 @@ class AuditConfig:
     max_visit_minutes: float = 480.0
     # A rep's work session breaks when consecutive visit starts are further apart.
     session_gap_minutes: float = 90.0
+    # Stores with the same name within this distance are the same shop.
+    same_shop_km: float = 0.1
     # Curated table names written by the full refresh, in write order.
     curated_tables: tuple[str, ...] = field(
         default=("visits", "users", "questions", "products", "images", "recognitions", "responses")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -81,3 +83,24 @@ NUMERIC_PATTERN = rf"^{WHITE_SPACE}*[+-]?[0-9]+(\.[0-9]+)?{WHITE_SPACE}*$"
 def is_numeric_text(c: ColumnOrName) -> Column:
     """Whether the trimmed text reads as a plain decimal number (7, -2, 3.0, 12.5)."""
     return _col(c).rlike(NUMERIC_PATTERN)
+
+
+@cache
+def _unaccented() -> tuple[str, str]:
+    """Every character whose canonical decomposition is one character with combining marks, and that character."""
+    marked, plain = [], []
+    for code in range(0xC0, sys.maxunicode + 1):
+        parts = unicodedata.normalize("NFD", chr(code))
+        base = "".join(c for c in parts if not unicodedata.category(c).startswith("M"))
+        if len(base) == 1 and base != chr(code):
+            marked.append(chr(code))
+            plain.append(base)
+    return "".join(marked), "".join(plain)
+
+
+def name_key(c: ColumnOrName) -> Column:
+    """A name in lower case, without accents, reduced to its letters and digits.
+
+    Names that differ only in case, accents (n equals ñ), punctuation or white space share a key.
+    """
+    return F.regexp_replace(F.translate(F.lower(_col(c)), *_unaccented()), r"[^\p{L}\p{Nd}]", "")

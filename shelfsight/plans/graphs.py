@@ -23,7 +23,8 @@ def star_edges(df: DataFrame, member: str, group: str) -> DataFrame:
     return keyed.join(centres, group, "inner").select(F.col(member).alias("src"), "dst")
 
 
-def _with_sizes(labels: DataFrame, node: str, group_id: str, size: str) -> DataFrame:
+def with_group_sizes(labels: DataFrame, node: str, group_id: str, size: str) -> DataFrame:
+    """Components as ``(node, group_id, size)``, with the number of members of each."""
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias(size))
     return labels.join(sizes, "component", "inner").select(node, F.col("component").alias(group_id), size)
 
@@ -33,7 +34,7 @@ def image_duplicate_groups(images: DataFrame) -> DataFrame:
     edges = star_edges(images, "img_id", "original_url").unionByName(star_edges(images, "img_id", "recognition_id"))
     nodes = images.select(F.col("img_id").alias("node"))
     labels = connected_components(edges, nodes).withColumnRenamed("node", "img_id")
-    return _with_sizes(labels, "img_id", "group_id", "group_size")
+    return with_group_sizes(labels, "img_id", "group_id", "group_size")
 
 
 def rep_store_territories(visits_curated: DataFrame) -> DataFrame:

@@ -76,6 +76,13 @@ def cluster_rows_by_gap(inferences: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG
     return _rows(inferences, cfg).select("inference_id", "recognition_id", "gap", "cluster_index")
 
 
+def shelf_rows(inferences: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every detection with its library object and the 0-based shelf row it stands on."""
+    return _rows(inferences, cfg).select(
+        "inference_id", "recognition_id", "library_object_id", F.col("cluster_index").alias("shelf_row")
+    )
+
+
 def _layout(inferences: DataFrame, cfg: AuditConfig) -> DataFrame:
     rows = _rows(inferences, cfg).withColumn("shelf_row", prefixed_label(cfg.row_prefix, F.col("cluster_index")))
     return position_in_group(rows, ["recognition_id", "shelf_row"], ["x_min", "x_center", "inference_id"], out="shelf_position")

@@ -141,6 +141,18 @@ def _photos_of_visits(visits_curated: DataFrame, images: DataFrame, recognitions
     )
 
 
+def visit_photos(visits_curated: DataFrame, images: DataFrame, recognitions: DataFrame, *carried: str) -> DataFrame:
+    """Distinct recognized photos of visits, linked through active images, with the named visit columns."""
+    visits = visits_curated.select("visit_id", *[c for c in carried if c != "visit_id"]).distinct()
+    events = (
+        keep_active(images).select("visit_id", F.col("recognition_id").alias("event_id"))
+        .join(visits, "visit_id", "inner").select("event_id", *carried).distinct()
+    )
+    return events.join(recognitions.select("event_id", "recognition_id"), "event_id", "inner").select(
+        "recognition_id", *carried
+    ).distinct()
+
+
 def detections_per_visit_product(
     visits_curated: DataFrame, images: DataFrame, recognitions: DataFrame, inferences: DataFrame
 ) -> DataFrame:
@@ -180,9 +192,7 @@ def store_share_of_shelf(
     A facing is a distinct detection in a photo linked to one of the store's
     curated visits through an active image; each store's shares sum to 1.
     """
-    stores = visits_curated.select("visit_id", "store_id").distinct()
-    photos = _photos_of_visits(visits_curated, images, recognitions).select("visit_id", "recognition_id").distinct()
-    store_photos = photos.join(stores, "visit_id", "inner").select("store_id", "recognition_id").distinct()
+    store_photos = visit_photos(visits_curated, images, recognitions, "store_id")
     facings = (
         inferences.select("recognition_id", "library_object_id", "inference_id")
         .join(store_photos, "recognition_id", "inner")
@@ -208,11 +218,8 @@ def shelf_share_trend(
     visits_curated: DataFrame, images: DataFrame, recognitions: DataFrame, inferences: DataFrame
 ) -> DataFrame:
     """Per store, local week and library object: facings in that week's recognized photos and their share."""
-    weeks = visits_curated.select(
-        "visit_id", "store_id", week_start(epoch_day(F.col("created_at_ts"))).alias("week_start")
-    ).distinct()
-    photos = _photos_of_visits(visits_curated, images, recognitions).select("visit_id", "recognition_id").distinct()
-    store_weeks = photos.join(weeks, "visit_id", "inner").select("store_id", "week_start", "recognition_id").distinct()
+    weeks = visits_curated.withColumn("week_start", week_start(epoch_day(F.col("created_at_ts"))))
+    store_weeks = visit_photos(weeks, images, recognitions, "store_id", "week_start")
     facings = (
         inferences.select("recognition_id", "library_object_id", "inference_id")
         .join(store_weeks, "recognition_id", "inner")
@@ -303,6 +310,13 @@ _CV1 = """(SELECT DISTINCT v.visit_id, v.store_id, v.user_id, v.created_at - INT
 
 _DAY = "CAST(to_timestamp(epoch_us(created_at_ts) // 1000000) AT TIME ZONE 'UTC' AS DATE)"
 
+# Curated visits with their local day, and the recognized photos of these visits.
+DATED_VISITS_SQL = f"SELECT DISTINCT visit_id, store_id, user_id, created_at_ts, {_DAY} AS local_day FROM {_CV1}"
+VISIT_PHOTOS_SQL = f"""
+SELECT DISTINCT r.recognition_id, v.* FROM ({DATED_VISITS_SQL}) v
+JOIN images i ON i.visit_id = v.visit_id AND i.is_active JOIN recognitions r ON i.recognition_id = r.event_id
+"""
+
 REP_DAILY_VISIT_SUMMARY_SQL = f"""
 SELECT user_id, {_DAY} AS local_day, count(*) AS visits, count(*) FILTER (WHERE visit_completed) AS completed,
        sum(duration_min) AS total_minutes, avg(duration_min) AS mean_minutes

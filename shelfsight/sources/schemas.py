@@ -61,6 +61,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("is_active", _B),
     ),
     "routes": _schema(("route_id", _L), ("store_id", _L), ("user_id", _L), ("is_active", _B)),
+    # The product planned for each slot of a store's shelf.
+    "planograms": _schema(
+        ("slot_id", _L), ("store_id", _L), ("shelf_row", _I), ("shelf_position", _I), ("library_object_id", _L)
+    ),
 }
 
 # Tables every refresh needs; stores and routes are refreshed only where present.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 RAW_TABLES = (
     "users", "visits", "tasks", "questions", "library_objects", "products", "products_questions",
     "images", "recognitions", "inferences", "automatic_responses", "responses", "stores", "routes",
+    "planograms",
 )
 
 

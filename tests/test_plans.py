@@ -6,12 +6,12 @@ import inspect
 
 import pytest
 
-from shelfsight.plans import answers, curated, quality, shelf, sketches, visits
+from shelfsight.plans import answers, availability, curated, quality, shelf, sketches, stores, travel, visits
 from shelfsight.sources import raw
 
 BUILDS = [
     fn
-    for module in (curated, shelf, answers, visits, quality, sketches, raw)
+    for module in (curated, shelf, answers, visits, stores, travel, availability, quality, sketches, raw)
     for name, fn in inspect.getmembers(module, inspect.isfunction)
     if name.startswith("build_") and fn.__module__ == module.__name__
 ]
