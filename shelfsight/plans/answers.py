@@ -6,10 +6,8 @@ value for numeric questions the rep did not answer with a dated row, and the
 rep's latest value otherwise.
 
 Plan shape: the reps' answers are reduced to one row per key with a
-map-side-combined aggregate; automatic and user answers are aligned with a
-left join plus an anti join for the unmatched user rows, so adaptive
-execution can split a key that holds many automatic rows; automatic rows
-meet the curated visits only once, after alignment; catalog lookups
+map-side-combined aggregate, which automatic answers join, so adaptive
+execution can split a key that holds many automatic rows; catalog lookups
 (questions, tasks) are small and broadcast by size.
 """
 
@@ -19,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfsight.config import DEFAULT_CONFIG, AuditConfig
-from shelfsight.functions.text import is_numeric_text, normalized_text, trim_white_space
+from shelfsight.functions.text import contains_any, is_numeric_text, normalized_text, trim_white_space
 from shelfsight.functions.time import seconds_between
 from shelfsight.operators.dedup import latest_per_key
 from shelfsight.operators.filters import exclude_keywords, keep_active
@@ -95,7 +93,7 @@ def align_answer_sources(auto: DataFrame, user: DataFrame) -> DataFrame:
 
 def reconciled_answers(
     automatic_responses: DataFrame,
-    user: DataFrame,
+    responses: DataFrame,
     questions: DataFrame,
     visits_curated: DataFrame,
     tasks: DataFrame,
@@ -103,48 +101,50 @@ def reconciled_answers(
 ) -> DataFrame:
     """Final answer per visit and question with its source tag and answer time.
 
-    ``automatic_responses`` are raw automatic answers and ``user`` the
-    :func:`latest_user_answers` rows.  The automatic value stands when the rep
-    has no dated answer and the question type is exactly the numeric type;
-    otherwise the rep's value (NULL without one) is taken.  Rows are kept for
-    curated visits and known tasks; exact duplicates are removed.
-
-    Automatic rows are aligned with user rows before the visit lookup: all
-    rows of a key share its visit, so one join with the curated visits both
-    restricts the result to them and stamps the automatic side's completion
-    time, which is what :func:`automatic_answers` would have joined first.
+    Both answer tables may be raw; of ``responses`` the newest row per visit
+    and question counts.  The automatic value stands when the rep has no dated
+    answer and the question type is exactly the numeric type; otherwise the
+    rep's value (NULL without one) is taken.  Rows are kept for curated visits
+    and known tasks; exact duplicates are removed.
+
+    One aggregate per visit and question finds the newest rep answer and
+    whether there is an automatic one.  Automatic rows then join it, which
+    adaptive execution can split where a key holds many of them, and answers
+    without an automatic row are read from it directly.  Questions and visits
+    are looked up once, for both sides together.
     """
-    carried = ["task_id", "question_type", "question_text"]
-    a = automatic_responses.join(eligible_questions(questions, cfg), "question_id", "inner").select(
-        *KEYS, *[F.col(c).alias(f"a_{c}") for c in carried], F.col("aut_resp_id").alias("a_resp_id"),
-        F.col("answer").alias("a_answer"), F.lit(True).alias("a_present"),
-    )
-    u = user.select(*KEYS, *[F.col(c).alias(f"u_{c}") for c in carried + ["resp_id", "value", "created_at"]])
-    aligned = align_sources(a, u, KEYS, right_unique=True)
-    visits = visits_curated.select("visit_id", "user_id", "store_id", "completed_at_ts")
-    a_present = F.coalesce(F.col("a_present"), F.lit(False))
-    a_completed = F.when(a_present, F.col("completed_at_ts"))
-    question_type = F.coalesce("a_question_type", "u_question_type")
-    take_auto = F.coalesce(
-        F.col("u_created_at").isNull() & (question_type == F.lit(cfg.auto_answer_type)), F.lit(False)
+    rep = F.struct(F.col("created_at").isNotNull().alias("dated"), "created_at", "resp_id", "value")
+    sides = responses.select(*KEYS, rep.alias("_rep"), F.lit(False).alias("_auto")).unionByName(
+        automatic_responses.select(*KEYS, F.lit(True).alias("_auto")), allowMissingColumns=True
     )
+    # The greatest struct is the newest row: undated ones come last, ties go to the greatest resp_id.
+    per_key = sides.groupBy(*KEYS).agg(F.max("_rep").alias("_rep"), F.max("_auto").alias("_has_auto"))
+    automatic = automatic_responses.select(*KEYS, F.struct(F.col("aut_resp_id").alias("resp_id"), "answer").alias("_automatic"))
+    answers = automatic.join(per_key, KEYS, "inner").unionByName(per_key.where(F.col("_rep").isNotNull()), allowMissingColumns=True)
+
+    counted = F.coalesce(F.col("is_active") & ~contains_any("question_text", cfg.excluded_keywords), F.lit(False))
+    known = questions.select("question_id", "task_id", "question_type", "question_text", counted.alias("_counted"))
+    from_auto = F.col("_automatic").isNotNull()
+    # Automatic answers to other questions don't exist; the rep's answer then stands alone.
+    valid = F.when(from_auto, F.col("_counted")).otherwise(~(F.col("_has_auto") & F.col("_counted")))
+    take_auto = F.coalesce(F.col("_rep.created_at").isNull() & (F.col("question_type") == F.lit(cfg.auto_answer_type)), F.lit(False))
     return (
-        aligned.join(visits, "visit_id", "inner")
-        .join(tasks.select("task_id", "task_name").withColumnRenamed("task_id", "_task"),
-              F.coalesce(F.col("a_task_id"), F.col("u_task_id")) == F.col("_task"), "inner")
+        answers.join(known, "question_id", "inner").where(valid)
+        .join(visits_curated.select("visit_id", "user_id", "store_id", "completed_at_ts"), "visit_id", "inner")
+        .join(tasks.select("task_id", "task_name"), "task_id", "inner")
         .select(
             "visit_id",
             "user_id",
             "store_id",
-            F.when(a_present, F.col("a_resp_id")).otherwise(F.col("u_resp_id")).alias("resp_id"),
-            F.col("_task").alias("task_id"),
+            F.when(from_auto, F.col("_automatic.resp_id")).otherwise(F.col("_rep.resp_id")).alias("resp_id"),
+            "task_id",
             "task_name",
             "question_id",
-            question_type.alias("question_type"),
-            F.coalesce("a_question_text", "u_question_text").alias("question_text"),
-            F.when(take_auto, F.col("a_answer")).otherwise(F.col("u_value")).alias("ultima_respuesta"),
+            "question_type",
+            "question_text",
+            F.when(take_auto, F.col("_automatic.answer")).otherwise(F.col("_rep.value")).alias("ultima_respuesta"),
             F.when(take_auto, F.lit(cfg.auto_source)).otherwise(F.lit(cfg.user_source)).alias("fuente"),
-            F.greatest(a_completed, F.col("u_created_at")).alias("fecha_respuesta"),
+            F.greatest(F.when(from_auto, F.col("completed_at_ts")), F.col("_rep.created_at")).alias("fecha_respuesta"),
         )
         .distinct()
     )
@@ -300,7 +300,7 @@ class AnswerInputs:
 
     def reconciled(self) -> DataFrame:
         return reconciled_answers(
-            self.raw["automatic_responses"], self.user, self.raw["questions"], self.visits, self.raw["tasks"], self.cfg
+            self.raw["automatic_responses"], self.raw["responses"], self.raw["questions"], self.visits, self.raw["tasks"], self.cfg
         )
 
 

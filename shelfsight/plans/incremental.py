@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shelfsight.config import DEFAULT_CONFIG, AuditConfig
-from shelfsight.plans.answers import KEYS, latest_user_answers, reconciled_answers
+from shelfsight.plans.answers import KEYS, reconciled_answers
 from shelfsight.plans.curated import curated_visits
 from shelfsight.sources.keyed import KeyedTable
 
@@ -79,7 +79,7 @@ def merge_answers(
     user_rows = all_rows["responses"].join(touched, KEYS, "left_semi")
     visit_rows = all_rows["visits"].join(touched.select("visit_id").distinct(), "visit_id", "left_semi")
     visits = curated_visits(visit_rows, users, cfg)
-    fresh = reconciled_answers(auto_rows, latest_user_answers(user_rows, questions), questions, visits, tasks, cfg)
+    fresh = reconciled_answers(auto_rows, user_rows, questions, visits, tasks, cfg)
     table.replace_keys(fresh, touched)
     return table.read()
 

@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsight.config import DEFAULT_CONFIG, AuditConfig
-from shelfsight.plans.answers import latest_user_answers, reconciled_answers
+from shelfsight.plans.answers import reconciled_answers
 from shelfsight.plans.curated import (
     curated_images,
     curated_products,
@@ -41,7 +41,6 @@ def curated_tables(raw: RawTables, cfg: AuditConfig = DEFAULT_CONFIG) -> dict[st
     """
     visits = curated_visits(raw["visits"], raw["users"], cfg)
     questions = curated_questions(raw["questions"], raw["tasks"], cfg)
-    user = latest_user_answers(raw["responses"], raw["questions"])
     tables = {
         "visits": visits,
         "users": curated_users(raw["users"], cfg),
@@ -52,7 +51,7 @@ def curated_tables(raw: RawTables, cfg: AuditConfig = DEFAULT_CONFIG) -> dict[st
         "images": curated_images(raw["images"], raw["recognitions"], visits),
         "recognitions": shelf_layout(raw["inferences"], raw["recognitions"], cfg),
         "responses": reconciled_answers(
-            raw["automatic_responses"], user, raw["questions"], visits, raw["tasks"], cfg
+            raw["automatic_responses"], raw["responses"], raw["questions"], visits, raw["tasks"], cfg
         ),
     }
     if raw.has("stores"):

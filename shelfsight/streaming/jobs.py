@@ -173,7 +173,7 @@ def start_reconciled_answers(
                 F.col("_id").alias("resp_id"), *KEYS, F.col("_text").alias("value"), "created_at"
             )
             scope = visits_curated.join(touched.select("visit_id").distinct(), "visit_id", "left_semi")
-            fresh = reconciled_answers(auto_rows, latest_user_answers(user_rows, questions), questions, scope, tasks, cfg)
+            fresh = reconciled_answers(auto_rows, user_rows, questions, scope, tasks, cfg)
             target.replace_keys(fresh, touched)
             rows.unpersist()
         finally:

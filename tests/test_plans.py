@@ -43,3 +43,18 @@ def test_small_lookups_are_broadcast_by_size(spark, sf001):
     # No hint is given; the question catalog is under the size threshold, so Spark broadcasts it.
     plan = _plan(answers.build_automatic_answers(spark, sf001))
     assert "BroadcastHashJoin" in plan
+
+
+def test_reconciled_answers_shuffle_at_most_eleven_times(spark, sf001):
+    """With no table small enough to broadcast, each answer table is shuffled once by visit and question."""
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(answers.build_reconciled_answers(spark, sf001))
+    finally:
+        for key, value in kept.items():
+            spark.conf.set(key, value)
+    assert len([line for line in plan.splitlines() if "- Exchange " in line]) <= 11
+    # An outer join would keep a hot key in one task.
+    assert "FullOuter" not in plan
