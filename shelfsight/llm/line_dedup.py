@@ -14,6 +14,8 @@ WIDTH = 36
 #: Similar lines must share so many of their rarest shingles, or as many as similar lines of their size have in common.
 SHARED = 4
 BROADCAST_LINES = 1_000_000
+#: Lines of nothing else are blank; texts with carriage returns at their line ends have such lines between paragraphs.
+BLANK = " \t\r\f\v\u00a0\u3000"
 
 
 def _characters(line: Column) -> Column:
@@ -88,17 +90,17 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.75, id_column: st
 
     Lines resemble each other when the Jaccard similarity of their character shingles reaches
     ``similarity``; of each group linked that way the line that comes first by document id and place
-    stays.  Documents stay too, with an empty text if no line is left.  Blank lines stay, and so do
-    NULL texts.  Rows that repeat both id and text count as one document and are cut alike.
+    stays.  Documents stay too, with an empty text if no line is left.  Lines of white space alone stay,
+    and so do NULL texts.  Rows that repeat both id and text count as one document and are cut alike.
 
-    Equal lines are reduced to one before anything else.  Lines that share a band first meet one of
+    Equal lines share one key and meet no one twice.  Lines that share a band first meet one of
     them, which settles large groups of near copies with one pair for each line.  Lines of a band that are
     in different groups still are then compared with each other, where they share rare shingles.  The
     similarity of each pair is computed in full.  Of pairs at a similarity of 0.75, 997 of 1000 share a
     band.
     """
     document = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
-    lines = docs.select(document.alias("document"), F.posexplode(F.split(text_column, "\n")).alias("place", "line")).where(F.trim("line") != "")
+    lines = docs.select(document.alias("document"), F.posexplode(F.split(text_column, "\n")).alias("place", "line")).where(F.btrim("line", F.lit(BLANK)) != "")
     lines = lines.withColumn("key", F.xxhash64("line"))
 
     by_band = Window.partitionBy("band")
@@ -120,10 +122,13 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.75, id_column: st
     repeated = materialize(repeated.join(kept, "component").select("key", "kept"))
     dropped = lines.join(_bounded(repeated), "key").where(F.struct("document", "place") != F.col("kept")).groupBy("document").agg(F.collect_set("place").alias("places"))
 
-    rest = F.filter(F.split(text_column, "\n"), lambda line, i: ~F.array_contains("places", i))
-    text = F.when(F.col("places").isNull(), F.col(text_column)).otherwise(F.array_join(rest, "\n"))
-    joined = docs.withColumn("_document", document).join(dropped, F.col("_document") == F.col("document"), "left")
-    return joined.select(*(text.alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns))
+    # The document's columns travel in a struct, so their names can't clash with those used here.
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    joined = docs.select(row.alias("row"), document.alias("document")).join(dropped, "document", "left")
+    text = F.col(f"row.`{text_column}`")
+    rest = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("places", i)), "\n")
+    cut = F.when(F.col("places").isNull(), text).otherwise(rest)
+    return joined.select(*((cut if c == text_column else F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def drop_repeated_document_lines(docs: DataFrame) -> DataFrame:
