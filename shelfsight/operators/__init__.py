@@ -20,6 +20,7 @@ from shelfsight.operators.windows import (
 from shelfsight.operators.columns import rename_columns
 from shelfsight.operators.scan import bin_clusters
 from shelfsight.operators.graph import connected_components
+from shelfsight.operators.quantiles import exact_quantiles
 
 __all__ = [
     "keep_active",
@@ -43,4 +44,5 @@ __all__ = [
     "cluster_by_gap",
     "position_in_group",
     "connected_components",
+    "exact_quantiles",
 ]

@@ -22,6 +22,7 @@ from shelfsight.functions.time import seconds_between
 from shelfsight.operators.dedup import latest_per_key
 from shelfsight.operators.filters import exclude_keywords, keep_active
 from shelfsight.operators.joins import align_sources
+from shelfsight.operators.quantiles import exact_quantiles
 from shelfsight.plans.curated import curated_visits, presentation_label
 from shelfsight.sources.raw import RawTables
 
@@ -279,11 +280,8 @@ def answer_correction_lag(auto: DataFrame, user: DataFrame, cfg: AuditConfig = D
     corrections = pairs.where(
         ~normalized_text("answer").eqNullSafe(normalized_text("value")) & F.col("_done").isNotNull()
     ).select("question_id", (seconds_between(F.col("_done"), F.col("created_at")) / F.lit(60.0)).alias("lag"))
-    return corrections.groupBy("question_id").agg(
-        F.count(F.lit(1)).alias("corrections"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").alias("median_minutes"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY lag)").alias("p90_minutes"),
-    )
+    percents = {"median_minutes": 50, "p90_minutes": 90}
+    return exact_quantiles(corrections, ["question_id"], "lag", percents, width=60.0, count="corrections")
 
 
 # --- entry points of (spark, root) ------------------------------------------------
