@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import warnings
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,10 @@ with warnings.catch_warnings():
     import sre_parse
 
 
+#: Matches of a text that are placed together.
+BLOCK = 200
+
+
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret: a pattern both Java and Python read, and the least length of a group (0: the whole match)."""
@@ -85,21 +89,35 @@ def candidates(postings: DataFrame, queries: dict[str, list[set[str]]]) -> DataF
     return postings.groupBy("id").agg(F.collect_set("trigram").alias("held")).select("id", F.transform(met, lambda q: q["kind"]).alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is named."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
-    """Places of a rule's matches: the texts between matches and the matches themselves, in turn, add up to them."""
+    """Places of a rule's matches: the texts between matches and the matches themselves, in turn, add up to them.
+
+    Each step of a running sum copies the list it adds to, so matches are placed in blocks, each of
+    which starts where the lengths of those before it end.
+    """
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"), F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
     nothing = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
+    length = lambda part: F.char_length(part["gap"]) + F.coalesce(F.char_length(part["match"]), F.lit(0))
 
     def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.char_length(part["gap"])
-        end = start + F.coalesce(F.char_length(part["match"]), F.lit(0))
+        start, end = done["at"] + F.char_length(part["gap"]), done["at"] + length(part)
         span = F.array(F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind")))
         kept = F.coalesce(F.char_length(part["value"]) >= rule.min_length, F.lit(False))
         return F.struct(end.alias("at"), F.when(kept, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
-    found = F.reduce(parts, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), step)["spans"]
-    return F.when(text.rlike(rule.pattern), found).otherwise(nothing)
+    def placed(blocks: Column) -> Column:
+        lengths = F.transform(blocks, lambda block: F.reduce(block, F.lit(0), lambda n, part: n + length(part)))
+        before = lambda i, all_: F.reduce(F.slice(all_, F.lit(1), i), F.lit(0), lambda n, more: n + more)
+        return _bound(lengths, lambda all_: F.flatten(F.transform(blocks, lambda block, i: F.reduce(block, F.struct(before(i, all_).alias("at"), nothing.alias("spans")), step)["spans"])))
+
+    cut = lambda whole: F.transform(F.sequence(F.lit(0), F.size(whole) - 1, F.lit(BLOCK)), lambda at: F.slice(whole, at + 1, F.lit(BLOCK)))
+    return F.when(text.rlike(rule.pattern), _bound(_bound(parts, cut), placed)).otherwise(nothing)
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + SERVICE_RULES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
