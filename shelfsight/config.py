@@ -46,6 +46,8 @@ class AuditConfig:
     session_gap_minutes: float = 90.0
     # Stores with the same name within this distance are the same shop.
     same_shop_km: float = 0.1
+    # No rep gets from store to store faster than this.
+    max_travel_kmh: float = 120.0
     # Curated table names written by the full refresh, in write order.
     curated_tables: tuple[str, ...] = field(
         default=("visits", "users", "questions", "products", "images", "recognitions", "responses")

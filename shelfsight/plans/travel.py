@@ -74,9 +74,11 @@ def build_route_visit_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) -------------------------------------------------------
 
+STORE_POSITIONS_SQL = f"SELECT DISTINCT store_id, lat, lon FROM stores WHERE {USABLE_POSITION_SQL}"
+
 REP_DAILY_TRAVEL_SQL = f"""
 WITH v AS ({DATED_VISITS_SQL}),
-p AS (SELECT DISTINCT store_id, lat, lon FROM stores WHERE {USABLE_POSITION_SQL}),
+p AS ({STORE_POSITIONS_SQL}),
 l AS (SELECT v.*, p.lat, p.lon, row_number() OVER (PARTITION BY user_id, local_day ORDER BY created_at_ts, visit_id) AS stop
       FROM v JOIN p ON v.store_id = p.store_id),
 k AS (SELECT b.user_id, b.local_day, sum({great_circle_sql("a", "b")}) AS km
