@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack as pack_numbers
 
 import numpy as np
 import pyarrow as pa
@@ -32,35 +34,70 @@ def _tokenizer(definition: str):
     return tokenizers.Tokenizer.from_str(definition)
 
 
-class _WordIds(dict):
-    """The token ids of words, as little-endian 32-bit numbers, each tokenized once."""
+#: An ASCII sign after a letter or digit starts a new token in any case.  An apostrophe may not.
+_SIGN = rb"[!-&(-/:-@\[-`{-~]"
+_SIGN_AFTER_WORD = re.compile(b"(" + _SIGN + b")(?<=[a-z0-9]" + _SIGN + b")")
+
+
+def _words(text: bytes) -> list[str]:
+    """The text's words for a tokenizer that ignores case and white space, in a form that makes them repeat more often.
+
+    Text that may name a special token stays as it is.
+    """
+    if b"<|" not in text:
+        text = _SIGN_AFTER_WORD.sub(rb" \1", text.lower())
+    return text.decode().replace("\n", " ").split(" ")
+
+
+class _WordIds:
+    """The token ids of words, as little-endian 32-bit numbers.
+
+    Words seen lately are known; when they become too many, those not seen again since are forgotten.
+    """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = _tokenizer(definition)
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def of(self, texts: list[bytes]) -> Iterator[bytes]:
-        split = [t.decode().replace("\n", " ").split(" ") for t in texts]
-        if len(self) > KNOWN_WORDS:
-            self.clear()
-        new = list(set().union(*split) - self.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return (b"".join(map(self.__getitem__, words)) for words in split)
+        split = [_words(t) for t in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known, self.older = {}, self.known
+        found = [list(map(self.known.get, words)) for words in split]
+        gaps = [[i for i, ids in enumerate(of_text) if ids is None] for of_text in found]
+        unseen = {words[i] for words, places in zip(split, gaps) for i in places}
+        again = unseen & self.older.keys()
+        self.known.update((word, self.older[word]) for word in again)
+        new = list(unseen - again)
+        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            ids = encoding.ids
+            self.known[word] = pack_numbers(f"<{len(ids)}I", *ids)
+        for words, of_text, places in zip(split, found, gaps):
+            for i in places:
+                of_text[i] = self.known[words[i]]
+        return map(b"".join, found)
+
+
+@lru_cache(maxsize=1)
+def _word_ids(definition: str) -> _WordIds:
+    """Shared by the tasks that a worker process runs in turn."""
+    return _WordIds(definition)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Token ids of every document and its end, cut into pieces of at most ``capacity``.
 
     Returns ``(id_column, piece, start, length, ids)``; ``ids`` holds little-endian unsigned 32-bit
-    numbers.  The tokenizer must drop white space, so that a text's ids are those of its words in
-    turn.  NULL and empty texts are an end alone.  Repeated and NULL ids stay as they are.
+    numbers.  The tokenizer must ignore case, drop white space and start a new token where a sign follows
+    a word, so that a text's ids are those of its words in turn.  NULL and empty texts are an end alone.  Repeated and NULL ids stay as they are.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _WordIds(definition.value)
+        words = _word_ids(definition.value)
         for rows, texts in text_slices(batches):
             ids, piece, start, pieces = [], [], [], []
             for doc, tokens in zip(rows.column("id").to_pylist(), words.of(texts)):
