@@ -104,7 +104,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.75, id_column: st
     lines = lines.withColumn("key", F.xxhash64("line"))
 
     by_band = Window.partitionBy("band")
-    met = materialize(_banded(lines).withColumn("lead", F.min("key").over(by_band)).where(F.col("lead") != F.col("key")).distinct())
+    met = materialize(_banded(lines).withColumn("lead", F.min("key").over(by_band)).where(F.col("lead") != F.col("key")))
     wanted = met.select("key").union(met.select("lead")).distinct()
     texts = materialize(lines.join(_bounded(wanted), "key", "left_semi").groupBy("key").agg(F.any_value("line").alias("line")))
     links = _similar(met.select(F.col("lead").alias("a"), F.col("key").alias("b")).distinct(), texts, similarity)
