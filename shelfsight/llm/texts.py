@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from shelfsight.session import checkpoint_dir
+from shelfsight.session import checkpoint_dir, shuffles_freed
 
 SLICE_BYTES = 1 << 20
 
@@ -42,5 +42,6 @@ def row_numbers() -> Iterator[int]:
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written as a Parquet table to the checkpoint folder, which takes less room there than a checkpoint."""
     path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
