@@ -121,9 +121,9 @@ def test_a_table_replaces_files_its_catalog_does_not_know(spark):
 
 def test_raw_tables_from_two_namespaces(spark, odd):
     folder = RawTables.from_folder(spark, odd)
-    for table, namespace in (("visits", "raw_app"), ("inferences", "raw_vision")):
+    for table, namespace in (("visits", "two_namespaces_app"), ("inferences", "two_namespaces_vision")):
         overwrite_table(folder[table], f"{namespace}.{table}")
-    raw = RawTables.from_catalog(spark, "raw_app", {"inferences": "raw_vision"})
+    raw = RawTables.from_catalog(spark, "two_namespaces_app", {"inferences": "two_namespaces_vision"})
     assert raw["visits"].count() == folder["visits"].count()
     assert raw["inferences"].count() == folder["inferences"].count()
     assert not raw.has("stores")
