@@ -90,48 +90,62 @@ def _similar(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
     return materialize(likely.join(side("a"), ["a", "hash_a"]).join(side("b"), ["b", "hash_b"]).select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"))
 
 
-def _looked_at(shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray, int]]:
-    """A band, the set's shingles to look at in it, and how many of them, in any order, a similar set can't lack all of.
-
-    Of a set in a higher band this is a sample by hash; more shingles are then taken, to keep the risk below 1e-6.
-    """
+def _looked_at(shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """A band and the set's shingles to look at in it: all of them, or in higher bands a sample by hash."""
     size = len(shingles)
     for band in range((size // SAMPLED).bit_length(), (size * 100 // SIMILAR // SAMPLED).bit_length() + 1):
         kept = shingles[(shingles >> np.uint64(40)) & np.uint64((1 << band) - 1) == 0]
-        yield band, kept, int(len(kept) * (100 - SIMILAR) / 100 + (2.3 * len(kept) ** 0.5 if band else 0)) + 1
+        yield band, kept
 
 
 def _crossing(rows: DataFrame, open_: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of documents from different components that can be similar still.
 
-    They share one of their rarest shingles, by the number of these documents that hold it.
+    With shingles in order of rarity, those before the first one that two sets share are in one set alone.
+    Of similar sets x and y, x has at most (100 |x| - SIMILAR |y|) / (100 + SIMILAR) such shingles.  So each
+    place in x has a reach, 100 |x| - (100 + SIMILAR) * (shingles before it): x meets there only sets
+    y with SIMILAR |y| within it, and where x is within the reach of y.  Where a set is sampled, fewer shingles
+    count as before a place, to keep the risk below 1e-6.
     """
     wanted = open_.select(F.col("first").alias("id"), "text_hash", "component")
     texts = rows.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted, ["id", "text_hash"])
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, slice_ in text_slices(batches):
-            at, sizes, needed, found = [], [], [], [np.zeros(0, np.uint64)]
+            at, sizes, looked, found = [], [], [], [np.zeros(0, np.uint64)]
             for i, shingles in enumerate(shingle_sets(slice_)):
-                for band, kept, take in _looked_at(shingles):
+                for band, kept in _looked_at(shingles):
                     at += [i] * len(kept)
                     sizes += [len(shingles)] * len(kept)
-                    needed += [take + (band << 32)] * len(kept)
+                    looked += [len(kept)] * len(kept)
                     found.append(mix(kept + np.uint64(band)))
             at = pa.array(at, pa.int64())
-            yield pa.RecordBatch.from_arrays([part.column("id").take(at), part.column("component").take(at), pa.array(sizes, pa.int64()), pa.array(needed, pa.int64()), pa.array(np.concatenate(found).view(np.int64))], ["id", "component", "size", "needed", "shingle"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id").take(at), part.column("component").take(at), pa.array(sizes, pa.int32()), pa.array(looked, pa.int32()), pa.array(np.concatenate(found).view(np.int64))],
+                ["id", "component", "size", "looked", "shingle"],
+            )
 
-    uses = texts.select("id", "component", "text").mapInArrow(look, "id long, component long, size long, needed long, shingle long")
+    uses = texts.select("id", "component", "text").mapInArrow(look, "id long, component long, size int, looked int, shingle long")
     by_shingle = Window.partitionBy("shingle")
-    rarity = F.dense_rank().over(Window.partitionBy("id", "needed").orderBy("users", "shingle"))
-    rare = uses.withColumn("users", F.count("*").over(by_shingle)).withColumn("rarity", rarity).where((F.col("rarity") <= F.col("needed").bitwiseAND(F.lit((1 << 32) - 1))) & (F.col("users") > 1))
+    # Shingles that no other set holds come first in any case; they are only counted.
+    shared = F.when(F.col("users") > 1, F.struct("users", "shingle"))
+    sets = uses.withColumn("users", F.count("*").over(by_shingle)).groupBy("id", "component", "size", "looked").agg(F.count_if(F.col("users") == 1).alias("alone"), F.collect_set(shared).alias("shared"))
+    placed = sets.select("id", "component", F.col("size").cast("long").alias("size"), "looked", "alone", F.posexplode(F.array_sort("shared")).alias("place", "use"))
+    excess = F.ceil(2.3 * F.sqrt(F.col("looked") * (1 - F.col("looked") / F.col("size"))))
+    before = F.floor(F.greatest(F.col("alone") + F.col("place") - excess, F.lit(0)) * F.col("size") / F.col("looked"))
+    placed = placed.select("id", "component", "size", (F.col("size") * 100 - before * (100 + SIMILAR)).alias("reach"), F.col("use.shingle").alias("shingle"))
+    rare = placed.where(F.col("reach") * 100 >= F.col("size") * SIMILAR * SIMILAR)
     apart = F.min("component").over(by_shingle) != F.max("component").over(by_shingle)
-    rare = materialize(rare.withColumn("apart", apart).where("apart").select("shingle", "component", "id", "size"))
     # Components meet first, then their documents: a large component alone makes no pairs.
-    side = lambda name: rare.select("shingle", F.col("component").alias(f"of_{name}"), F.col("id").alias(name), F.col("size").alias(f"size_{name}"))
-    met = side("a").select("shingle", "of_a").distinct().join(side("b").select("shingle", "of_b").distinct(), "shingle").where(F.col("of_a") < F.col("of_b"))
-    near = (F.col("size_a") * 100 >= F.col("size_b") * SIMILAR) & (F.col("size_b") * 100 >= F.col("size_a") * SIMILAR)
-    return met.join(side("a"), ["shingle", "of_a"]).join(side("b"), ["shingle", "of_b"]).where(near).select("a", "b").distinct()
+    met = materialize(
+        rare.withColumn("apart", apart).where("apart").groupBy("shingle", "component")
+        .agg(F.min("size").alias("least"), F.max("reach").alias("reach"), F.collect_list(F.struct("id", "size", "reach")).alias("sets"))
+    )
+    side = lambda name: met.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("component", "least", "reach", "sets")))
+    within = lambda reach, size: F.col(reach) >= F.col(size) * SIMILAR
+    both = side("a").join(side("b"), "shingle").where((F.col("component_a") < F.col("component_b")) & within("reach_a", "least_b") & within("reach_b", "least_a"))
+    both = both.select(F.explode("sets_a").alias("a"), "sets_b").select("a", F.explode("sets_b").alias("b"))
+    return both.where(within("a.reach", "b.size") & within("b.reach", "a.size")).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
