@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfsight.llm.shingles import mix
-from shelfsight.llm.texts import stored, text_slices
+from shelfsight.llm.texts import text_slices
+from shelfsight.session import stored
 
 LONGEST = 4
 #: About one word form in so many ends a chunk.

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
-
-from shelfsight.session import checkpoint_dir, shuffles_freed
 
 SLICE_BYTES = 1 << 20
 
@@ -37,11 +33,3 @@ def row_numbers() -> Iterator[int]:
     while True:
         yield number
         number += 1
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written as a Parquet table to the checkpoint folder, which takes less room there than a checkpoint."""
-    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    with shuffles_freed(df.sparkSession):
-        df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)

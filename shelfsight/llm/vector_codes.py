@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsight.llm.texts import stored
+from shelfsight.session import stored
 
 #: Components count in steps of 1/256 and are held within 2**26 steps, which keeps all distances exact.
 STEPS, LIMIT = 256, 1 << 26

@@ -24,7 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsight.session import materialize
+from shelfsight.session import stored
 
 BUCKET = "_bucket"
 MARKER = "_marker"
@@ -85,8 +85,7 @@ class KeyedTable:
         # At most ``buckets`` small integers reach the driver; they prune the scan
         # to the partitions this update rewrites.
         wanted = [r[BUCKET] for r in buckets.collect()]
-        stored = self._stored().where(F.col(BUCKET).isin(wanted))
-        rows_now = stored.where(~F.col(MARKER))
+        rows_now = self._stored().where(F.col(BUCKET).isin(wanted) & ~F.col(MARKER))
         gone = touched.select(*(F.col(k).alias(f"_gone_{k}") for k in self.keys))
         same_key = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_gone_{k}")) for k in self.keys))
         kept = rows_now.join(gone, same_key, "left_anti").select(*new.columns)
@@ -96,7 +95,7 @@ class KeyedTable:
             F.lit(True).alias(MARKER),
         )
         # The result reads the buckets it will overwrite: write it out of lineage first.
-        result = materialize(kept.unionByName(new).unionByName(markers.select(*new.columns)))
+        result = stored(kept.unionByName(new).unionByName(markers.select(*new.columns)))
         self._write(result, dynamic=True)
 
 
@@ -133,9 +132,9 @@ class BatchLog:
         keys = touched.select(*self.keys).distinct().withColumn(BUCKET, self._bucket_of())
         # At most ``buckets`` small integers reach the driver, to prune the scan.
         wanted = [r[BUCKET] for r in keys.select(BUCKET).distinct().collect()]
-        stored = self.spark.read.option("basePath", self.path).parquet(self.path)
+        rows = self.spark.read.option("basePath", self.path).parquet(self.path)
         return (
-            stored.where(F.col(BUCKET).isin(wanted))
+            rows.where(F.col(BUCKET).isin(wanted))
             .join(keys.drop(BUCKET), self.keys, "left_semi")
             .drop(BUCKET, "_batch")
         )
