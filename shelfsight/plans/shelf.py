@@ -21,6 +21,8 @@ from shelfsight.sources.raw import RawTables
 LAYOUT_COLUMNS = (
     "inference_id", "recognition_id", "event_id", "library_object_id", "score", "shelf_row", "shelf_position",
 )
+#: Boxes that one task sorts and numbers, on average.
+BOXES_PER_TASK = 500_000
 
 
 def parsed_boxes(inferences: DataFrame) -> DataFrame:
@@ -58,10 +60,21 @@ def photo_median_height(inferences: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG
     )
 
 
+def _spread(boxes: DataFrame, count: int) -> DataFrame:
+    """``boxes`` dealt by photo over as many tasks as ``count`` boxes need, where the session's shuffles have fewer.
+
+    Otherwise a task's memory grows with the table.
+    """
+    tasks = -(-count // BOXES_PER_TASK)
+    if tasks <= int(boxes.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return boxes
+    return boxes.repartition(tasks, "recognition_id")
+
+
 def _rows(inferences: DataFrame, cfg: AuditConfig) -> DataFrame:
     """Detections with their shelf row index, and the gap to the previous box centre."""
     return cluster_by_gap(
-        parsed_boxes(inferences),
+        _spread(parsed_boxes(inferences), inferences.count()),
         ["recognition_id"],
         value="y_center",
         size="height",

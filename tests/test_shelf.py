@@ -100,3 +100,10 @@ def test_rows_and_positions_have_no_holes(spark, sf001):
         F.count(F.lit(1)).alias("n"), F.max("shelf_position").alias("mx"), F.min("shelf_position").alias("mn")
     )
     assert positions.where((F.col("n") != F.col("mx")) | (F.col("mn") != 1)).count() == 0
+
+
+def test_more_tasks_lay_out_a_table_of_more_boxes(spark, odd, monkeypatch):
+    monkeypatch.setattr(s, "BOXES_PER_TASK", 50)
+    spread = s._spread(spark.range(5_000).withColumnRenamed("id", "recognition_id"), 5_000)
+    assert spread.rdd.getNumPartitions() == 100
+    assert_same_rows(s.build_shelf_row_profile(spark, odd), odd, s.SHELF_ROW_PROFILE_SQL)
