@@ -16,7 +16,7 @@ plain Parquet.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -24,8 +24,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsight.session import stored
-
 BUCKET = "_bucket"
 MARKER = "_marker"
 
@@ -60,7 +58,13 @@ class KeyedTable:
         df = self._stored()
         return df.where(~F.col(MARKER)).drop(BUCKET, MARKER)
 
+    @staticmethod
+    def _buckets_in(df: DataFrame) -> list[int]:
+        """The buckets an update rewrites: at most ``buckets`` small integers reach the driver, which prune the scan."""
+        return [r[BUCKET] for r in df.select(BUCKET).distinct().collect()]
+
     def _write(self, df: DataFrame, dynamic: bool) -> None:
+        """Write ``df``; a dynamic overwrite may read the buckets that it replaces, since they stay until all new rows are written."""
         writer = df.write.mode("overwrite").partitionBy(BUCKET)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -81,23 +85,32 @@ class KeyedTable:
         if not self.exists():
             self._write(new, dynamic=False)
             return
-        buckets = touched.select(BUCKET).distinct()
-        # At most ``buckets`` small integers reach the driver; they prune the scan
-        # to the partitions this update rewrites.
-        wanted = [r[BUCKET] for r in buckets.collect()]
+        wanted = self._buckets_in(touched)
         rows_now = self._stored().where(F.col(BUCKET).isin(wanted) & ~F.col(MARKER))
         gone = touched.select(*(F.col(k).alias(f"_gone_{k}") for k in self.keys))
         same_key = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_gone_{k}")) for k in self.keys))
         kept = rows_now.join(gone, same_key, "left_anti").select(*new.columns)
-        markers = buckets.select(
+        markers = self.spark.createDataFrame([(b,) for b in wanted], f"{BUCKET} int").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields],
             BUCKET,
             F.lit(True).alias(MARKER),
         )
-        # The result reads the buckets it will overwrite: write it out of lineage first.
-        result = stored(kept.unionByName(new).unionByName(markers.select(*new.columns)))
-        self._write(result, dynamic=True)
+        self._write(kept.unionByName(new).unionByName(markers.select(*new.columns)), dynamic=True)
+
+    def fold_in(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Store what ``combine`` makes of ``rows`` together with the stored rows of their buckets.
 
+        ``combine`` must keep a row for every key and give the same rows again when its
+        result is combined with rows that it has had before, so that an update can be
+        repeated.  Creates the table when it does not exist yet.
+        """
+        if not self.exists():
+            self.overwrite(combine(rows))
+            return
+        wanted = self._buckets_in(rows.select(self._bucket_of().alias(BUCKET)))
+        rows_now = self._stored().where(F.col(BUCKET).isin(wanted) & ~F.col(MARKER)).select(*rows.columns)
+        folded = combine(rows_now.unionByName(rows))
+        self._write(folded.withColumn(BUCKET, self._bucket_of()).withColumn(MARKER, F.lit(False)), dynamic=True)
 
 
 class BatchLog:

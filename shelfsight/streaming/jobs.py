@@ -62,16 +62,15 @@ def start_latest_user_answers(
 ) -> StreamingQuery:
     """Keep the newest answer per visit and question as answer rows stream in.
 
-    The newest row per key is a streaming aggregate held in the state store;
-    each micro-batch replaces the keys it changed in ``target``.  An older
-    answer arriving late never wins over a newer one.
+    ``target`` holds the newest row per key so far; each micro-batch is folded
+    into it, so that no other state grows with the answers.  An older answer
+    arriving late never wins over a newer one.
     """
-    latest = latest_per_key(responses, KEYS, "created_at", "resp_id")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        target.replace_keys(batch, batch.select(*KEYS))
+        target.fold_in(batch, lambda rows: latest_per_key(rows, KEYS, "created_at", "resp_id"))
 
-    return _start(latest, checkpoint, trigger, sink=sink)
+    return _start(responses, checkpoint, trigger, mode="append", sink=sink)
 
 
 def latest_user_answers_view(target: KeyedTable, questions: DataFrame) -> DataFrame:

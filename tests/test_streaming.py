@@ -164,3 +164,14 @@ def test_command_line_runs_a_streaming_job(spark, odd):
     stored = KeyedTable(spark, target, ["visit_id", "question_id"], buckets=4)
     _same(streaming.latest_user_answers_view(stored, raw["questions"]),
           answers.latest_user_answers(raw["responses"], raw["questions"]))
+
+
+def test_latest_answers_keep_no_state_beside_the_table(spark, odd):
+    raw = RawTables.from_folder(spark, odd)
+    landing = os.path.join(_fresh("landing"), "in")
+    _land(raw["responses"], landing, 2)
+    target = KeyedTable(spark, _fresh("latest"), ["visit_id", "question_id"], buckets=4)
+    query = streaming.start_latest_user_answers(streaming.read_stream(spark, landing, "responses", 1), target, _fresh("cp"))
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
+    assert target.read().count() == raw["responses"].select("visit_id", "question_id").distinct().count()
