@@ -104,7 +104,13 @@ def start_rep_daily_counts(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        target.replace_keys(batch, batch.select("user_id", "local_day"))
+        # Kept, because each further reading would update the state of all visits and days again.
+        batch = batch.persist()
+        try:
+            # The state has many parts, which would write as many small files for each bucket.
+            target.replace_keys(batch.hint("rebalance"), batch.select("user_id", "local_day"))
+        finally:
+            batch.unpersist()
 
     return _start(counts, checkpoint, trigger, sink=sink)
 

@@ -175,3 +175,21 @@ def test_latest_answers_keep_no_state_beside_the_table(spark, odd):
     query.awaitTermination()
     assert query.lastProgress["stateOperators"] == []
     assert target.read().count() == raw["responses"].select("visit_id", "question_id").distinct().count()
+
+
+def test_daily_counts_update_their_state_once_a_batch(spark, odd):
+    raw = RawTables.from_folder(spark, odd)
+    landing = os.path.join(_fresh("landing"), "in")
+    _land(raw["visits"], landing, 2)
+    kept = []
+
+    class Table(KeyedTable):
+        def replace_keys(self, rows, touched):
+            kept.append("InMemoryRelation" in rows._jdf.queryExecution().toString())
+            super().replace_keys(rows, touched)
+
+    target = Table(spark, _fresh("daily"), ["user_id", "local_day"], buckets=4)
+    streaming.start_rep_daily_counts(
+        streaming.read_stream(spark, landing, "visits", 1), raw["users"], target, _fresh("cp")
+    ).awaitTermination()
+    assert kept and all(kept)
