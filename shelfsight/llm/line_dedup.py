@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfsight.llm.set_sketches import links_between, sketch_words
 from shelfsight.operators.graph import connected_components
 from shelfsight.session import materialize
 
 VALUES, BANDS = 18, 18
 #: Bytes of a shingle: nine characters of four bytes.
 WIDTH = 36
-#: Similar lines must share so many of their rarest shingles, or as many as similar lines of their size have in common.
-SHARED = 4
 BROADCAST_LINES = 1_000_000
 #: Lines of nothing else are blank; texts with carriage returns at their line ends have such lines between paragraphs.
 BLANK = " \t\r\f\v\u00a0\u3000"
@@ -61,28 +60,21 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     return materialize(pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b"))
 
 
-def _crossing(open_: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(a, b)`` of the lines ``(key, component)`` from different components that can be similar still.
+def _links_between(open_: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` of the lines ``(key, component)`` from different components.
 
-    With shingles in order of rarity, similar lines share some of the first ones: those that remain
-    are too few to hold all they have in common.
+    Such lines share two neighbouring MinHash values, as all but 1 of 20,000 pairs at a similarity of 0.75 do.
     """
-    by_shingle, by_line = Window.partitionBy("shingle"), Window.partitionBy("key")
-    sets = open_.join(texts, "key").select("key", "component", F.array_distinct(character_shingles(F.col("line"))).alias("shingles"))
-    uses = sets.select("key", "component", F.size("shingles").alias("size"), "shingles").select("key", "component", "size", F.explode("shingles").alias("shingle"))
-    uses = uses.withColumn("users", F.count("*").over(by_shingle)).withColumn("apart", F.min("component").over(by_shingle) != F.max("component").over(by_shingle))
-    # A line's shingles that no other line holds come first in any case; they are only counted.
-    shared = uses.where(F.col("users") > 1)
-    rarity = F.col("size") - F.count("*").over(by_line) + F.row_number().over(by_line.orderBy("users", "shingle"))
-    common = F.ceil(F.col("size") * similarity - 1e-9)
-    ranked = shared.withColumn("rarity", rarity).withColumn("shared", F.least(F.lit(SHARED), common))
-    rare = materialize(ranked.where((F.col("rarity") <= F.col("size") - common + F.col("shared")) & F.col("apart")).select("shingle", "component", "key", "size", "shared"))
-    # Components meet first, then their lines: a large component alone makes no pairs.
-    side = lambda name: rare.select("shingle", F.col("component").alias(f"of_{name}"), F.col("key").alias(name), F.col("size").alias(f"size_{name}"), F.col("shared").alias(f"shared_{name}"))
-    met = side("a").select("shingle", "of_a").distinct().join(side("b").select("shingle", "of_b").distinct(), "shingle").where(F.col("of_a") < F.col("of_b"))
-    near = (F.col("size_a") >= F.col("size_b") * similarity - 1e-9) & (F.col("size_b") >= F.col("size_a") * similarity - 1e-9)
-    both = met.join(side("a"), ["shingle", "of_a"]).join(side("b"), ["shingle", "of_b"]).where(near)
-    return both.groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.least("shared_a", "shared_b")).alias("needed")).where(F.col("n") >= F.col("needed")).select("a", "b")
+    sets = open_.join(texts, "key").select("key", F.array_distinct(character_shingles(F.col("line"))).alias("shingles"))
+    shingles = sets.select("key", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    least = (F.min(F.col("shingle").bitwiseXOR(F.xxhash64(F.lit(i)))).alias(f"v{i}") for i in range(VALUES))
+    sketched = materialize(shingles.groupBy("key", "size").agg(*least, *sketch_words(F.col("shingle"))))
+    value = lambda i: F.col(f"v{i % VALUES}")
+    # The values after those of the bucket put the most similar lines next to each other.
+    buckets = F.array(*(F.struct(F.xxhash64(F.lit(i), value(i), value(i + 1)).alias("bucket"), F.array(value(i + 2), value(i + 3)).alias("place")) for i in range(VALUES)))
+    members = sketched.select("key", F.inline(buckets))
+    sketches = sketched.drop(*(f"v{i}" for i in range(VALUES)))
+    return links_between(open_, members, sketches, similarity, lambda pairs: _similar(pairs, texts, similarity))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -95,8 +87,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.75, id_column: st
 
     Equal lines share one key and meet no one twice.  Lines that share a band first meet one of
     them, which settles large groups of near copies with one pair for each line.  Lines of a band that are
-    in different groups still are then compared with each other, where they share rare shingles.  The
-    similarity of each pair is computed in full.  Of pairs at a similarity of 0.75, 997 of 1000 share a
+    in different groups still are then compared with each other by sketches of their shingles.  The
+    similarity of each pair that these leave is computed in full.  Of pairs at a similarity of 0.75, 997 of 1000 share a
     band.
     """
     document = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
@@ -113,7 +105,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.75, id_column: st
     grouped = met.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     apart = F.min("component").over(by_band) != F.max("component").over(by_band)
     open_ = materialize(grouped.withColumn("apart", apart).where("apart").select("key", "component").distinct())
-    links = links.union(_similar(_crossing(open_, texts, similarity), texts, similarity))
+    links = links.union(_links_between(open_, texts, similarity))
 
     groups = connected_components(links, src="a", dst="b", node="key")
     firsts = lines.groupBy("key").agg(F.min(F.struct("document", "place")).alias("first"), F.count("*").alias("times"))
